@@ -62,7 +62,7 @@ def group_mean_median(rows: DataFrame, group: str = "label", value: str = "value
     found = _rank_values(counts, ["g"], {"lo": lo, "hi": hi})
     return found.select(
         F.col("g").alias(group),
-        (F.col("vsum") / F.col("total")).cast("double").alias("mean"),
+        (F.col("vsum").cast("double") / F.col("total")).alias("mean"),
         ((F.col("lo").cast("double") + F.col("hi").cast("double")) / 2).alias("median"),
     )
 
