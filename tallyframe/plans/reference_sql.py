@@ -311,3 +311,14 @@ QUERIES: dict[str, str] = {
     "basket_combinations": BASKET_COMBINATIONS_SQL,
     "pruned_candidates": PRUNED_CANDIDATES_SQL,
 }
+
+SINGLE_ITEM_BASKETS_SQL = _with(BASKET_ROWS) + "SELECT item, freq AS n_baskets FROM single_freq"
+
+HOURLY_STD_MINUTES_SQL = _with(CALL_ROWS) + """,
+g AS (SELECT landed_at, max(start_ts) AS gmax FROM std_calls GROUP BY landed_at),
+w AS (SELECT landed_at, max(gmax) OVER (ORDER BY landed_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+         - INTERVAL 24 HOUR AS wm FROM g)
+SELECT date_trunc('hour', s.start_ts) AS window_start, count(*) AS n_calls, sum(s.minutes)::BIGINT AS minutes
+FROM std_calls s JOIN w ON w.landed_at = s.landed_at
+WHERE w.wm IS NULL OR s.start_ts >= w.wm
+GROUP BY 1"""
