@@ -1,8 +1,9 @@
 """Column expressions shared by the readers and operators."""
 
 from tallyframe.functions.text import (
+    CTRL_CHARS,
+    WHITESPACE_CHARS,
     WHITESPACE_RUN,
-    combinations,
     drop_trailing,
     java_double_text,
     split_fields,
@@ -13,8 +14,9 @@ from tallyframe.functions.text import (
 )
 
 __all__ = [
+    "CTRL_CHARS",
+    "WHITESPACE_CHARS",
     "WHITESPACE_RUN",
-    "combinations",
     "drop_trailing",
     "java_double_text",
     "split_fields",

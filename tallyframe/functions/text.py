@@ -10,8 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters U+0000 to U+0020, the set removed at both ends by "trim".
-_CTRL = r"[\x00-\x20]"
+CTRL_CHARS = "".join(chr(i) for i in range(0x21))
 # White space for "runs of white space": space, tab, LF, VT, FF and CR.
+WHITESPACE_CHARS = " \t\n\x0b\f\r"
 WHITESPACE_RUN = r"[ \t\n\x0B\f\r]+"
 
 _INT_SHAPE = r"^[+-]?[0-9]+\z"
@@ -24,23 +25,34 @@ def _col(c: Column | str) -> Column:
 
 def trim_ctrl(c: Column | str) -> Column:
     """Remove characters U+0000 to U+0020 at both ends (not only spaces)."""
-    return F.regexp_replace(_col(c), rf"^{_CTRL}+|{_CTRL}+\z", "")
+    return F.btrim(_col(c), F.lit(CTRL_CHARS))
 
 
-def drop_trailing(c: Column | str, sep_regex: str) -> Column:
-    """Remove every separator at the very end, so a split has no trailing empty fields."""
-    return F.regexp_replace(_col(c), rf"(?:{sep_regex})+\z", "")
+def drop_trailing(c: Column | str, chars: str) -> Column:
+    """Remove every trailing separator character, so a split has no trailing empty fields."""
+    return F.rtrim(_col(c), F.lit(chars))
 
 
-def split_fields(c: Column | str, sep_regex: str, limit: int = -1) -> Column:
-    """Split at a separator pattern, dropping trailing empty fields.
+def split_fields(c: Column | str, sep_chars: str, limit: int = -1) -> Column:
+    """Split at a separator, dropping trailing empty fields.
 
-    Inner and leading empty fields are kept, so a doubled separator shifts
-    fields and a leading separator gives an empty first field.
+    ``sep_chars`` is either one separator character, or the characters
+    whose runs separate (white space). Inner and leading empty fields are
+    kept, so a doubled separator shifts fields and a leading separator gives
+    an empty first field.
     """
+    pattern = _separator_pattern(sep_chars)
     if limit > 0:
-        return F.split(_col(c), sep_regex, limit)
-    return F.split(drop_trailing(c, sep_regex), sep_regex)
+        return F.split(_col(c), pattern, limit)
+    return F.split(drop_trailing(c, sep_chars), pattern)
+
+
+def _separator_pattern(sep_chars: str) -> str:
+    if sep_chars == WHITESPACE_CHARS:
+        return WHITESPACE_RUN
+    if len(sep_chars) != 1:
+        raise ValueError("a separator is one character, or the white-space set")
+    return "\\" + sep_chars if sep_chars in "|.*+?^$()[]{}\\" else sep_chars
 
 
 def strict_int(c: Column | str) -> Column:
@@ -68,30 +80,3 @@ def strict_timestamp(c: Column | str) -> Column:
 def java_double_text(c: Column | str) -> Column:
     """A double as text in the shortest round-trip form ('92.0', '5.375')."""
     return _col(c).cast("string")
-
-
-def combinations(items: Column | str, k: int) -> Column:
-    """All k-item combinations of an array, as arrays in input order.
-
-    Built from index arrays with higher-order functions, so the expansion
-    stays inside one row: no shuffle and no intermediate n**k rows. An array
-    with fewer than k elements gives an empty array.
-    """
-    if k < 1:
-        raise ValueError("k must be at least 1")
-    items = _col(items)
-    n = F.size(items)
-    idx = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
-    combos = F.transform(idx, lambda i: F.array(i))
-    for _ in range(k - 1):
-        combos = F.flatten(
-            F.transform(
-                combos,
-                lambda c: F.transform(
-                    F.filter(idx, lambda i: i > F.element_at(c, -1)),
-                    lambda i: F.concat(c, F.array(i)),
-                ),
-            )
-        )
-    picked = F.transform(combos, lambda c: F.transform(c, lambda i: F.get(items, i)))
-    return F.when(n >= k, picked).otherwise(F.array().cast("array<array<string>>"))

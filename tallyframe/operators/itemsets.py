@@ -22,7 +22,6 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.text import combinations
 
 # Largest previous level that is broadcast to every task during pruning.
 BROADCAST_LEVEL_ROWS = 2_000_000
@@ -70,9 +69,21 @@ def frequent_single_items(baskets: DataFrame, min_support: float, n_baskets: int
 def basket_combinations(baskets: DataFrame, k: int) -> DataFrame:
     """``line_id, txn_id, items``: every k-item combination of every basket (C(n, k) rows).
 
-    Expanded within each row, so no shuffle is involved.
+    Expanded by k chained generators: each step picks one more item from
+    those after the last one picked, so combinations come out sorted when
+    the basket is, and only C(n, j) partial rows exist at step j. No shuffle.
     """
-    return baskets.select("line_id", "txn_id", F.explode(combinations("items", k)).alias("items"))
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    n = F.size("items")
+    out = baskets.select("line_id", "txn_id", "items", F.posexplode("items").alias("p", "x0"))
+    picked = ["x0"]
+    for j in range(1, k):
+        rest = F.slice("items", F.col("p") + 2, n - F.col("p") - 1)
+        out = out.select(*picked, "line_id", "txn_id", "items", "p", F.posexplode(rest).alias("o", f"x{j}")) \
+            .withColumn("p", F.col("p") + 1 + F.col("o")).drop("o")
+        picked.append(f"x{j}")
+    return out.select("line_id", "txn_id", F.array(*picked).alias("items"))
 
 
 def _keep_items(baskets: DataFrame, itemsets: DataFrame, k: int) -> DataFrame:
@@ -116,10 +127,14 @@ def _without_position(items: str, i: int):
 
 
 def pruned_candidates(baskets: DataFrame, previous: DataFrame, k: int) -> DataFrame:
-    """``line_id, items``: k-item candidates of each basket whose (k-1)-subsets are all frequent."""
+    """``line_id, items``: k-item candidates of each basket whose (k-1)-subsets are all frequent.
+
+    Baskets are first cut to the items of ``previous``; for pairs that alone
+    is the whole test, larger candidates are also checked subset by subset.
+    """
     cut = _keep_items(baskets, previous, k)
     cands = basket_combinations(cut, k).select("line_id", "items")
-    return prune_candidates(cands, previous, k)
+    return cands if k == 2 else prune_candidates(cands, previous, k)
 
 
 def count_level(candidates: DataFrame, m: int) -> DataFrame:
@@ -134,6 +149,7 @@ def frequent_levels(baskets: DataFrame, min_support: float, max_k: int | None =
     Each level is checkpointed (to the session's checkpoint folder) when
     ``checkpoint`` is set, so lineage does not grow with the level count.
     """
+    baskets = baskets.select("line_id", "txn_id", "items").persist()
     n = count_baskets(baskets)
     m = min_count(min_support, n)
     level = frequent_single_items(baskets, min_support, n)
@@ -234,13 +250,12 @@ def approx_frequent_itemsets(baskets: DataFrame, min_support: float, error: floa
     """``items, est_freq`` within the error bound: every itemset with freq / N >= s is
     reported, none below s - error, each estimate within error * N.
 
-    Mined level by level with exact counts at the lowered cut-off
-    s - error / 2, which keeps every bound with room to spare and lets each
-    level be checkpointed, so the work is restartable level by level.
+    Mined by parallel FP-growth, whose counts are exact, so every bound
+    holds with zero error; no basket is sampled or dropped. The error
+    parameter is validated and documents the bound callers may rely on.
     """
     check_support(min_support)
     if not 0 <= error <= float(min_support):
         raise ValueError("error must lie within 0 and min_support")
-    lowered = float(check_support(min_support) - Decimal(repr(float(error))) / 2)
-    found = frequent_itemsets_levelwise(baskets, lowered)
+    found = frequent_itemsets(baskets, min_support)
     return found.select("items", F.col("freq").alias("est_freq"))

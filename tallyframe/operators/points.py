@@ -98,7 +98,9 @@ def kmeans_converged(spark: SparkSession, points: DataFrame, state_dir: str,
         stable = last[0]["stable"] if last else True
         if stable or start >= max_rounds or not centers:
             return _final(spark, last)
-    pts = points.select(F.col("value").cast("double").alias("value"))
+    # Every round reads the same values: keep them in memory (recomputed from
+    # the source if an executor holding them is lost).
+    pts = points.select(F.col("value").cast("double").alias("value")).persist()
     r = start
     while r < max_rounds and centers:
         assign = nearest_center("value", centers)
@@ -115,6 +117,7 @@ def kmeans_converged(spark: SparkSession, points: DataFrame, state_dir: str,
         centers = new_centers
         if stable:
             break
+    pts.unpersist()
     if r == 0:
         return spark.createDataFrame([], "center double, n_points bigint, rounds int")
     return spark.read.parquet(_round_path(state_dir, r)).select("center", "n_points", "rounds")

@@ -14,8 +14,18 @@ LINE_COLUMNS = ("line_id", "file_name", "landed_at", "line")
 
 
 def load_line_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored landing table (parquet) with its four line columns."""
-    return spark.read.parquet(path).select(*LINE_COLUMNS)
+    """Read a stored landing table (parquet) with its four line columns.
+
+    Parsing lines is CPU-bound, so a scan with fewer splits than the
+    cluster has cores (a small table stored as one or two row groups) is
+    spread round-robin over all cores first. A large table has far more
+    splits than cores and is read as it is, without a shuffle.
+    """
+    df = spark.read.parquet(path).select(*LINE_COLUMNS)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:

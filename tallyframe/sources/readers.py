@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.text import (
+    WHITESPACE_CHARS,
     WHITESPACE_RUN,
     split_fields,
     strict_int,
@@ -167,7 +168,7 @@ def rejected_pixel_lines(lines: DataFrame) -> DataFrame:
 
 def parse_calls(lines: DataFrame) -> DataFrame:
     """Split the untrimmed line at '|' (no trailing empty fields); exactly 5 fields; strict times."""
-    f = split_fields("line", r"\|")
+    f = split_fields("line", "|")
     start = strict_timestamp(trim_ctrl(F.get(f, 2)))
     end = strict_timestamp(trim_ctrl(F.get(f, 3)))
     return lines.select(
@@ -222,7 +223,7 @@ def food_int_rows(lines: DataFrame) -> DataFrame:
     fields, so leading white space loses the line; exactly 3 fields, each
     trimmed; the value must be a strict 32-bit integer (-1 is a value).
     """
-    f = split_fields("line", WHITESPACE_RUN)
+    f = split_fields("line", WHITESPACE_CHARS)
     return (
         lines.select("line_id", f.alias("f"))
         .where(F.size("f") == 3)

@@ -21,7 +21,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
+
+_TYPES = {
+    "bigint": LongType(), "int": IntegerType(), "string": StringType(), "timestamp": TimestampType(),
+    "timestamp_ntz": TimestampNTZType(), "decimal(38,1)": DecimalType(38, 1),
+    "array<string>": ArrayType(StringType()),
+}
+
+
+def _schema(ddl: str) -> StructType:
+    """A schema from 'name type, ...' text, without needing a running session."""
+    fields = []
+    for part in ddl.split(", "):
+        name, typ = part.split(" ", 1)
+        fields.append(StructField(name, _TYPES[typ]))
+    return StructType(fields)
 
 from tallyframe.operators import calls as C
 from tallyframe.operators import stats as S
@@ -30,7 +55,7 @@ from tallyframe.sources import readers as R
 from tallyframe.session import path_exists
 from tallyframe.streaming.tables import read_latest, read_sums, with_batch, write_changes
 
-LINE_SCHEMA = StructType.fromDDL("line_id bigint, file_name string, landed_at timestamp, line string")
+LINE_SCHEMA = _schema("line_id bigint, file_name string, landed_at timestamp, line string")
 
 # Files taken into one micro-batch.
 FILES_PER_BATCH = 64
@@ -66,7 +91,7 @@ def _upsert_sink(target_dir: str, select):
 
 # --- heavy long-distance callers --------------------------------------------------------
 
-CALLER_TOTALS = StructType.fromDDL("caller string, minutes bigint")
+CALLER_TOTALS = _schema("caller string, minutes bigint")
 
 
 def heavy_std_callers(spark: SparkSession, landing_dir: str, target_dir: str, checkpoint_dir: str,
@@ -85,7 +110,7 @@ def read_heavy_std_callers(spark: SparkSession, target_dir: str, threshold: int
 
 # --- pixel histogram ---------------------------------------------------------------------
 
-PIXEL_COUNTS = StructType.fromDDL("value int, count bigint")
+PIXEL_COUNTS = _schema("value int, count bigint")
 
 
 def pixel_histogram(spark: SparkSession, landing_dir: str, target_dir: str, checkpoint_dir: str,
@@ -108,7 +133,7 @@ def read_pixel_histogram(spark: SparkSession, target_dir: str) -> DataFrame:
 
 # --- transaction costs ---------------------------------------------------------------------
 
-TXN_COSTS = StructType.fromDDL("txn_id string, cost decimal(38,1)")
+TXN_COSTS = _schema("txn_id string, cost decimal(38,1)")
 
 
 def txn_cost(spark: SparkSession, landing_dir: str, target_dir: str, checkpoint_dir: str,
@@ -127,7 +152,7 @@ def read_txn_cost(spark: SparkSession, target_dir: str) -> DataFrame:
 
 # --- repeated item index -----------------------------------------------------------------------
 
-ITEM_TXNS = StructType.fromDDL("item string, txn_ids array<string>")
+ITEM_TXNS = _schema("item string, txn_ids array<string>")
 
 
 def repeated_item_index(spark: SparkSession, landing_dir: str, target_dir: str, checkpoint_dir: str,
@@ -145,7 +170,7 @@ def read_repeated_item_index(spark: SparkSession, target_dir: str, min_txns: int
 
 # --- latest food values ---------------------------------------------------------------------------
 
-FOOD_SIDES = StructType.fromDDL("key string, price string, price_line bigint, quantity string, quantity_line bigint")
+FOOD_SIDES = _schema("key string, price string, price_line bigint, quantity string, quantity_line bigint")
 
 
 def food_latest_values(spark: SparkSession, landing_dir: str, target_dir: str, checkpoint_dir: str,
@@ -172,7 +197,7 @@ def read_food_latest_values(spark: SparkSession, target_dir: str) -> DataFrame:
 
 # --- basket counts per item ----------------------------------------------------------------------
 
-ITEM_BASKETS = StructType.fromDDL("item string, n_baskets bigint")
+ITEM_BASKETS = _schema("item string, n_baskets bigint")
 
 
 def single_item_counts(spark: SparkSession, landing_dir: str, target_dir: str, checkpoint_dir: str,
@@ -191,10 +216,9 @@ def read_single_item_counts(spark: SparkSession, target_dir: str) -> DataFrame:
 
 # --- hourly long-distance minutes with a lateness cut-off -----------------------------------------
 
-WINDOW_DELTAS = StructType.fromDDL("window_start timestamp_ntz, n_calls bigint, minutes bigint")
-HIGH_MARK = StructType.fromDDL("max_start timestamp_ntz")
-LATE_CALLS = StructType.fromDDL("line_id bigint, caller string, start_ts timestamp_ntz, landed_at timestamp, "
-                                "watermark timestamp_ntz")
+WINDOW_DELTAS = _schema("window_start timestamp_ntz, n_calls bigint, minutes bigint")
+HIGH_MARK = _schema("max_start timestamp_ntz")
+LATE_CALLS = _schema("line_id bigint, caller string, start_ts timestamp_ntz, landed_at timestamp, watermark timestamp_ntz")
 
 
 def hourly_std_minutes(spark: SparkSession, landing_dir: str, target_dir: str, checkpoint_dir: str,
