@@ -32,9 +32,12 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a text file, folder or glob as a line table.
 
     LF, CRLF and CR line ends and a missing final newline are all accepted.
-    Files starting with '_' or '.' are skipped. ``line_id`` grows with the
-    position of the line within the file listing, so "greatest line_id"
-    means "later in the input"; ``landed_at`` is the file's modification time.
+    Files starting with '_' or '.' are skipped. ``line_id`` is unique and
+    grows with the position of a line within its file, so within a file
+    "greatest line_id" means "later line". Across files it follows the order
+    Spark packs file splits into tasks (largest first), which plays the role
+    of arrival order; callers needing a fixed cross-file order pass line
+    tables with their own ids. ``landed_at`` is the file's modification time.
     """
     raw = spark.read.text(path)
     return raw.select(

@@ -35,9 +35,18 @@ def _reason(*checks: tuple[Column, str]) -> Column:
     return expr
 
 
+def _one_per_line_id(rows: DataFrame) -> DataFrame:
+    """Rows with a repeated line_id are exact copies: keep one.
+
+    In batch this is a hash aggregation over all typed columns (with a
+    map-side pass); a stream keeps only the line ids as state.
+    """
+    return rows.dropDuplicates(["line_id"]) if rows.isStreaming else rows.distinct()
+
+
 def _accepted(parsed: DataFrame, columns: list[str], dedupe: bool) -> DataFrame:
     rows = parsed.where(F.col("reason").isNull()).select(*columns)
-    return rows.dropDuplicates(["line_id"]) if dedupe else rows
+    return _one_per_line_id(rows) if dedupe else rows
 
 
 # --- order items: "txn<TAB>item" ---------------------------------------------
@@ -75,7 +84,7 @@ def first_tab_item_rows(lines: DataFrame) -> DataFrame:
         lines.select("line_id", f.alias("f"))
         .where(F.size("f") == 2)
         .select("line_id", trim_ctrl(F.get("f", 0)).alias("txn_id"), trim_ctrl(F.get("f", 1)).alias("item"))
-        .dropDuplicates(["line_id"])
+        .transform(_one_per_line_id)
     )
 
 
@@ -323,7 +332,7 @@ def rejected_lines(tables: dict[str, DataFrame]) -> DataFrame:
         else:
             raise ValueError(f"unknown landing table: {name}")
         rej = rej.select(F.lit(name).alias("source"), "line_id", "file_name", "line", "reason")
-        parts.append(rej.dropDuplicates(["line_id"]) if name in repeating else rej)
+        parts.append(_one_per_line_id(rej) if name in repeating else rej)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
