@@ -105,16 +105,22 @@ def late_call_lines(calls: DataFrame, max_seconds: int = 86400) -> DataFrame:
     )
 
 
-def approx_distinct_callees(calls: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``caller, n_calls, approx_callees``: a HyperLogLog++ estimate of distinct callees.
-
-    With a relative standard deviation of 1%, the 5% bound is five standard
-    deviations; the estimate is clamped to [1, n_calls]. Sketches merge
-    partially, so the busiest caller never needs its callees in one place.
+def approx_distinct_callees(calls: DataFrame, rsd: float | None = None) -> DataFrame:
+    """``caller, n_calls, approx_callees``: distinct callees per caller, within 5%.
+
+    By default the count is exact, planned as a two-level aggregation:
+    (caller, callee) pairs are made distinct with a map-side pass and
+    shuffled on the pair, so the busiest caller is spread over many tasks,
+    then counted per caller. A per-caller sketch (``rsd`` given, e.g. 0.01
+    for HyperLogLog++ at five standard deviations inside the bound) costs
+    about 12 KB per caller in every task that sees it, which outgrows the
+    distinct pairs once callers are many, so it is only the opt-in choice
+    for few, very busy callers. The result is clamped to [1, n_calls].
     """
+    distinct = F.countDistinct("callee") if rsd is None else F.approx_count_distinct("callee", rsd)
     return calls.groupBy("caller").agg(
         F.count(F.lit(1)).alias("n_calls"),
-        F.approx_count_distinct("callee", rsd).alias("est"),
+        distinct.alias("est"),
     ).select(
         "caller", "n_calls",
         F.least(F.greatest(F.col("est"), F.lit(1)), F.col("n_calls")).cast("bigint").alias("approx_callees"),

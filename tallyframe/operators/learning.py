@@ -44,12 +44,14 @@ def std_flag_classifier(calls: DataFrame, model_path: str, holdout_digit: int =
     labelled = call_features(calls.where(F.col("flag").isin("0", "1"))).withColumn(
         "label", F.col("flag").cast("double"))
     held = F.pmod(F.col("line_id"), F.lit(10)) == holdout_digit
-    train = labelled.where(~held)
+    # Tree fitting passes over the training rows once per level: parse them once.
+    train = labelled.where(~held).select("line_id", "label", *_FLAG_FEATURES).persist()
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=_FLAG_FEATURES, outputCol="features", handleInvalid="keep"),
         DecisionTreeClassifier(labelCol="label", featuresCol="features", maxDepth=5, seed=7),
     ])
     pipeline.fit(train).write().overwrite().save(model_path)
+    train.unpersist()
     model = PipelineModel.load(model_path)
     scored = model.transform(labelled.where(held))
     return scored.select("line_id", "flag",

@@ -56,7 +56,12 @@ def group_mean_median(rows: DataFrame, group: str = "label", value: str = "value
 
     The median of an even-sized group is the mean of its two middle values.
     """
-    counts = rows.groupBy(F.col(group).alias("g"), F.col(value).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    # The counts feed both the bucket search and the ranking inside the found
+    # buckets. Stating the not-null filters the join would infer keeps both
+    # branches identical, so Spark computes the counts once and reuses them.
+    bucket = F.shiftright(F.col(value).cast("bigint"), _BUCKET_BITS)
+    keyed = rows.where(F.col(group).isNotNull() & F.col(value).isNotNull() & bucket.isNotNull())
+    counts = keyed.groupBy(F.col(group).alias("g"), F.col(value).alias("value")).agg(F.count(F.lit(1)).alias("n"))
     lo = F.expr("(total + 1) div 2")
     hi = F.expr("total div 2 + 1")
     found = _rank_values(counts, ["g"], {"lo": lo, "hi": hi})
@@ -91,8 +96,12 @@ def dense_histogram(values: DataFrame, value: str = "value", count_name: str = "
     its values, so a large maximum never lands in one task or the driver.
     """
     vals = values.select(F.col(value).alias("v")).where(F.col("v") >= 0)
+    # One row per distinct value, read by the maximum and by the fill join;
+    # the maximum reads the count too, so both branches are the same plan
+    # and Spark reuses one aggregation instead of scanning twice.
     counts = vals.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-    top = vals.agg(F.max(F.col("v").cast("bigint")).alias("m")).where(F.col("m").isNotNull())
+    top = counts.agg(F.max(F.when(F.col("c") > 0, F.col("v").cast("bigint"))).alias("m")).where(
+        F.col("m").isNotNull())
     blocks = top.select("m", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor(F.col("m") / block))).alias("b"))
     dense = blocks.repartition("b").select(
         F.explode(F.sequence(F.col("b") * block, F.least(F.col("b") * block + (block - 1), F.col("m")))).alias("v")

@@ -57,8 +57,9 @@ from tallyframe.streaming.tables import read_latest, read_sums, with_batch, writ
 
 LINE_SCHEMA = _schema("line_id bigint, file_name string, landed_at timestamp, line string")
 
-# Files taken into one micro-batch.
-FILES_PER_BATCH = 64
+# Files taken into one micro-batch (at most); larger batches amortise the
+# per-batch commit, smaller ones keep results fresher.
+FILES_PER_BATCH = 200
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:

@@ -43,3 +43,11 @@ def test_repeated_lines_dedupe_by_hash_aggregate(spark, sf0001):
 def test_aggregations_combine_before_the_shuffle(spark, sf0001):
     text = plan(C.heavy_std_callers(R.call_records(landing.lines(spark, sf0001, "call_lines"))))
     assert text.count("HashAggregate") >= 2 and "partial_sum" in text
+
+
+def test_two_branch_jobs_scan_their_table_once(spark, sf0001):
+    for name in ("group_mean_median", "pixel_histogram", "call_minutes_histogram"):
+        df = getattr(landing, name)(spark, sf0001)
+        df.collect()
+        final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert final.count("FileScan") == 1, name
