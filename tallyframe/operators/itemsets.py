@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 
 
 # Largest previous level that is broadcast to every task during pruning.
-BROADCAST_LEVEL_ROWS = 2_000_000
+BROADCAST_LEVEL_ROWS = 200_000
+# Most allowed items written into the plan as a literal set; beyond it a semi-join is used.
+LITERAL_ITEMS = 10_000
 
 
 def check_support(min_support: float) -> Decimal:
@@ -94,7 +96,7 @@ def _keep_items(baskets: DataFrame, itemsets: DataFrame, k: int) -> DataFrame:
     """
     allowed = itemsets.select(F.explode("items").alias("item")).distinct()
     n_allowed = allowed.count()
-    if n_allowed <= BROADCAST_LEVEL_ROWS // 20:
+    if n_allowed <= LITERAL_ITEMS:
         keep = [r["item"] for r in allowed.collect()]
         cut = F.array_intersect("items", F.array(*[F.lit(x) for x in keep]).cast("array<string>")) if keep \
             else F.array().cast("array<string>")
@@ -150,22 +152,25 @@ def frequent_levels(baskets: DataFrame, min_support: float, max_k: int | None =
     ``checkpoint`` is set, so lineage does not grow with the level count.
     """
     baskets = baskets.select("line_id", "txn_id", "items").persist()
-    n = count_baskets(baskets)
-    m = min_count(min_support, n)
-    level = frequent_single_items(baskets, min_support, n)
-    k = 1
-    while True:
-        if checkpoint and baskets.sparkSession.sparkContext.getCheckpointDir():
-            level = level.checkpoint()
-        else:
-            level = level.persist()
-        if level.isEmpty():
-            return
-        yield k, level
-        k += 1
-        if max_k is not None and k > max_k:
-            return
-        level = count_level(pruned_candidates(baskets, level, k), m)
+    try:
+        n = count_baskets(baskets)
+        m = min_count(min_support, n)
+        level = frequent_single_items(baskets, min_support, n)
+        k = 1
+        while True:
+            if checkpoint and baskets.sparkSession.sparkContext.getCheckpointDir():
+                level = level.checkpoint()
+            else:
+                level = level.persist()
+            if level.isEmpty():
+                return
+            yield k, level
+            k += 1
+            if max_k is not None and k > max_k:
+                return
+            level = count_level(pruned_candidates(baskets, level, k), m)
+    finally:
+        baskets.unpersist()
 
 
 def frequent_level(baskets: DataFrame, min_support: float, k: int) -> DataFrame:

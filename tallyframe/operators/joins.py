@@ -21,6 +21,14 @@ PRICE_TAG = "FoodPrice"
 QUANTITY_TAG = "FoodQuantity"
 
 
+def split_tagged(rows: DataFrame, tags: tuple[str, ...] = (PRICE_TAG, QUANTITY_TAG)) -> dict[str, DataFrame]:
+    """One ``line_id, key, value`` table per tag (exact, case-sensitive); other tags are ignored.
+
+    Each table is a filter over the same rows, so no data moves.
+    """
+    return {t: rows.where(F.col("tag") == t).select("line_id", "key", "value") for t in tags}
+
+
 def _pick(keep: str):
     if keep == "first":
         return F.min_by

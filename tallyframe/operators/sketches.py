@@ -45,7 +45,10 @@ def heavy_hitters(rows: DataFrame, column: str, share: float, error: float) -> D
         yield pd.concat([out, pd.DataFrame({"v": [None], "est": [0], "n": [seen]})], ignore_index=True)
 
     summaries = rows.select(F.col(column).alias("v")).mapInPandas(summarize, f"v {dtype}, est long, n long")
-    merged = summaries.groupBy("v").agg(F.sum("est").alias("est"), F.sum("n").alias("n")).persist()
+    merged = summaries.groupBy("v").agg(F.sum("est").alias("est"), F.sum("n").alias("n"))
+    # The merged summaries (at most capacity rows per task) are written once,
+    # so the row total and the report come from the same single pass.
+    merged = merged.checkpoint() if rows.sparkSession.sparkContext.getCheckpointDir() else merged.persist()
     total = merged.where(F.col("v").isNull()).agg(F.sum("n")).first()[0] or 0
     floor = (share - error) * total
     return merged.where(F.col("v").isNotNull() & (F.col("est") >= floor) & (F.col("est") > 0)).select(

@@ -13,6 +13,11 @@ from pyspark.sql import Column, DataFrame
 _MODES = {"errorifexists", "error", "overwrite"}
 
 
+def order_by_key(df: DataFrame, *keys: str) -> DataFrame:
+    """The result in key order: numbers numerically, text by UTF-8 bytes (a range-partitioned sort)."""
+    return df.orderBy(*keys)
+
+
 def write_report(df: DataFrame, path: str, line: Column, order_by: list[Column | str],
                  mode: str = "errorifexists", single_file: bool = False) -> None:
     """Write ``line`` for every row of ``df``, ordered by ``order_by``.
@@ -23,7 +28,7 @@ def write_report(df: DataFrame, path: str, line: Column, order_by: list[Column |
     """
     if mode not in _MODES:
         raise ValueError(f"mode must be one of {sorted(_MODES)}")
-    ordered = df.orderBy(*order_by)
+    ordered = order_by_key(df, *order_by)
     if single_file:
         ordered = ordered.coalesce(1)
     ordered.select(line.alias("value")).write.mode(mode).text(path)
