@@ -35,9 +35,8 @@ def _rank_values(counts: DataFrame, keys: list[str], ranks: dict[str, Column]) -
         F.sum("bn").over(wk).alias("total"),
         F.sum("bsum").over(wk).alias("vsum"),
     )
-    rank_cols = {name: r for name, r in ranks.items()}
     hit = None
-    for r in rank_cols.values():
+    for r in ranks.values():
         cond = (F.col("before") < r) & (r <= F.col("before") + F.col("bn"))
         hit = cond if hit is None else (hit | cond)
     targets = located.where(hit).select(*keys, "bucket", "before", "total", "vsum")
@@ -46,7 +45,7 @@ def _rank_values(counts: DataFrame, keys: list[str], ranks: dict[str, Column]) -
     cum = inside.withColumn("upto", F.col("before") + F.sum("n").over(wv))
     picks = [
         F.min(F.when((F.col("upto") - F.col("n") < r) & (r <= F.col("upto")), F.col("value"))).alias(name)
-        for name, r in rank_cols.items()
+        for name, r in ranks.items()
     ]
     return cum.groupBy(*keys).agg(F.first("total").alias("total"), F.first("vsum").alias("vsum"), *picks)
 

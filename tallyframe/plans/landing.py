@@ -9,6 +9,8 @@ known first). Parameters carry the defaults the jobs are run with.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.operators import calls as C
@@ -183,7 +185,6 @@ def distance_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_converged(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Converged k-means; round state goes under ``state_dir`` or the checkpoint folder."""
-    import uuid
     state = state_dir or f"{checkpoint_root(spark)}/kmeans-{uuid.uuid4().hex}"
     return P.kmeans_converged(spark, _points(spark, data_dir), state)
 
@@ -228,7 +229,6 @@ def approx_distinct_callees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def std_flag_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fit (and save) the flag model on calls whose line_id does not end in 0; score the rest."""
-    import uuid
     path = model_dir or f"{checkpoint_root(spark)}/flag-model-{uuid.uuid4().hex}"
     return L.std_flag_classifier(_calls(spark, data_dir), path)
 

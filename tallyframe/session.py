@@ -7,6 +7,8 @@ progress) write under the folder the cluster names in
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings a session for these jobs should carry.
@@ -42,7 +44,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir (a folder every executor can reach) for this job")
-        import tempfile
         root = tempfile.mkdtemp(prefix="tallyframe-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)

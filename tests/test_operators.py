@@ -1,4 +1,4 @@
-"""Operators against brute-force Python on small inputs the tests build."""
+"""Operators against brute-force Python on small inputs the tests build (all made up)."""
 
 from __future__ import annotations
 

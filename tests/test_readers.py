@@ -1,4 +1,8 @@
-"""Reading rules of every landing table, on small made-up lines with odd cases."""
+"""Reading rules of every landing table.
+
+All lines here are made up for the tests, including the deliberately
+malformed ones and the phone-number-like fields.
+"""
 
 from __future__ import annotations
 

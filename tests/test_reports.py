@@ -59,6 +59,7 @@ def test_histogram_and_caller_reports(spark, scratch):
     src = write_files(f"{scratch}/img", {"a.txt": "3 1\n1 x -2\n", "b.txt": "5\n"})
     RP.pixel_histogram_report(spark, src, f"{scratch}/hist")
     assert report_lines(f"{scratch}/hist") == ["0\t0", "1\t2", "2\t0", "3\t1", "4\t0", "5\t1"]
+    # Made-up phone numbers and calls, for the test only.
     calls = write_files(f"{scratch}/cdr", {"c.txt": (
         "9665128505|1|2023-01-16 08:00:00|2023-01-16 08:50:59|1\n"
         "9665128505|1|2023-01-16 09:00:00|2023-01-16 09:11:00|1\n"
