@@ -22,10 +22,12 @@ def load_line_table(spark: SparkSession, path: str) -> DataFrame:
     splits than cores and is read as it is, without a shuffle.
     """
     df = spark.read.parquet(path).select(*LINE_COLUMNS)
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without the RDD API (Spark Connect): read as planned
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
