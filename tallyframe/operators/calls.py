@@ -1,7 +1,11 @@
 """Call detail records: long-distance minutes, callers, loads and lateness.
 
 Inputs are typed call records (``line_id, caller, callee, start_ts, end_ts,
-flag``). Durations come from subtracting the zone-free timestamps and
+flag``). With ``dedupe=True`` the input may still hold reloaded lines (rows
+sharing a line_id are exact copies): each operator first filters and keeps
+only the columns it needs, then keeps one row per line_id, so the dedupe
+shuffle carries a narrow row (no multi-kilobyte callee fields, no local
+calls) instead of the full record. Durations come from subtracting the zone-free timestamps and
 dividing the interval, which truncates toward zero and never consults a
 time zone, so daylight-saving changes cannot shift a call.
 """
@@ -12,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.operators.stats import dense_histogram
+from tallyframe.sources.readers import one_per_line_id
 
 # Flag value that marks a long-distance call, and the heavy-caller threshold.
 LONG_DISTANCE_FLAG = "1"
@@ -33,46 +38,54 @@ def long_distance(calls: DataFrame, flag_value: str = LONG_DISTANCE_FLAG) -> Dat
     return calls.where(F.col("flag") == flag_value).withColumn("minutes", call_minutes())
 
 
-def std_call_minutes(calls: DataFrame) -> DataFrame:
+def _narrow(calls: DataFrame, columns: list[str], dedupe: bool) -> DataFrame:
+    out = calls.select("line_id", *[c for c in columns if c != "line_id"])
+    return one_per_line_id(out) if dedupe else out
+
+
+def std_call_minutes(calls: DataFrame, dedupe: bool = False) -> DataFrame:
     """``line_id, caller, minutes`` of every long-distance call."""
-    return long_distance(calls).select("line_id", "caller", "minutes")
+    return _narrow(long_distance(calls), ["caller", "minutes"], dedupe)
 
 
-def heavy_std_callers(calls: DataFrame, threshold: int = HEAVY_MINUTES) -> DataFrame:
+def heavy_std_callers(calls: DataFrame, threshold: int = HEAVY_MINUTES, dedupe: bool = False) -> DataFrame:
     """``caller, minutes``: callers whose long-distance minutes total more than ``threshold``.
 
     The threshold applies to each caller's global total only, after the
     partial and final sums.
     """
-    totals = long_distance(calls).groupBy("caller").agg(F.sum("minutes").alias("minutes"))
+    ld = _narrow(long_distance(calls), ["caller", "minutes"], dedupe)
+    totals = ld.groupBy("caller").agg(F.sum("minutes").alias("minutes"))
     return totals.where(F.col("minutes") > threshold)
 
 
-def caller_daily_std_minutes(calls: DataFrame) -> DataFrame:
+def caller_daily_std_minutes(calls: DataFrame, dedupe: bool = False) -> DataFrame:
     """``caller, call_date, n_calls, minutes``: long-distance minutes per caller per start date."""
     return (
-        long_distance(calls)
+        _narrow(long_distance(calls), ["caller", "start_ts", "minutes"], dedupe)
         .groupBy("caller", F.to_date("start_ts").alias("call_date"))
         .agg(F.count(F.lit(1)).alias("n_calls"), F.sum("minutes").alias("minutes"))
     )
 
 
-def caller_callee_std_minutes(calls: DataFrame) -> DataFrame:
+def caller_callee_std_minutes(calls: DataFrame, dedupe: bool = False) -> DataFrame:
     """``caller, callee, n_calls, minutes`` for every long-distance caller/callee pair."""
     return (
-        long_distance(calls)
+        _narrow(long_distance(calls), ["caller", "callee", "minutes"], dedupe)
         .groupBy("caller", "callee")
         .agg(F.count(F.lit(1)).alias("n_calls"), F.sum("minutes").alias("minutes"))
     )
 
 
-def call_minutes_histogram(calls: DataFrame) -> DataFrame:
+def call_minutes_histogram(calls: DataFrame, dedupe: bool = False) -> DataFrame:
     """``minutes, n_calls``: zero-filled histogram of long-distance call lengths from 0 to the longest."""
-    return dense_histogram(long_distance(calls).select("minutes"), value="minutes", count_name="n_calls")
+    minutes = _narrow(long_distance(calls), ["minutes"], dedupe).select("minutes")
+    return dense_histogram(minutes, value="minutes", count_name="n_calls")
 
 
-def hourly_call_load(calls: DataFrame) -> DataFrame:
+def hourly_call_load(calls: DataFrame, dedupe: bool = False) -> DataFrame:
     """``hour, flag, n_calls, seconds``: calls and talk time by start hour and flag."""
+    calls = _narrow(calls, ["start_ts", "end_ts", "flag"], dedupe)
     return calls.groupBy(F.hour("start_ts").cast("int").alias("hour"), "flag").agg(
         F.count(F.lit(1)).alias("n_calls"),
         F.sum(call_seconds()).alias("seconds"),
@@ -90,7 +103,7 @@ def distinct_calls(calls: DataFrame) -> DataFrame:
     )
 
 
-def late_call_lines(calls: DataFrame, max_seconds: int = 86400) -> DataFrame:
+def late_call_lines(calls: DataFrame, max_seconds: int = 86400, dedupe: bool = False) -> DataFrame:
     """``line_id, caller, end_ts, landed_at, lateness_seconds`` for calls landed over a day after they ended.
 
     ``calls`` must carry ``landed_at``. Call times are read as UTC: both
@@ -98,6 +111,7 @@ def late_call_lines(calls: DataFrame, max_seconds: int = 86400) -> DataFrame:
     """
     end_epoch = F.expr("(end_ts - timestamp_ntz'1970-01-01 00:00:00') div interval '1' second")
     lateness = F.unix_seconds("landed_at") - end_epoch
+    calls = _narrow(calls, ["caller", "end_ts", "landed_at"], dedupe)
     return (
         calls.where(F.col("landed_at").isNotNull())
         .select("line_id", "caller", "end_ts", "landed_at", lateness.alias("lateness_seconds"))
@@ -105,7 +119,7 @@ def late_call_lines(calls: DataFrame, max_seconds: int = 86400) -> DataFrame:
     )
 
 
-def approx_distinct_callees(calls: DataFrame, rsd: float | None = None) -> DataFrame:
+def approx_distinct_callees(calls: DataFrame, rsd: float | None = None, dedupe: bool = False) -> DataFrame:
     """``caller, n_calls, approx_callees``: distinct callees per caller, within 5%.
 
     By default the count is exact, planned as a two-level aggregation:
@@ -118,6 +132,7 @@ def approx_distinct_callees(calls: DataFrame, rsd: float | None = None) -> DataF
     for few, very busy callers. The result is clamped to [1, n_calls].
     """
     distinct = F.countDistinct("callee") if rsd is None else F.approx_count_distinct("callee", rsd)
+    calls = _narrow(calls, ["caller", "callee"], dedupe)
     return calls.groupBy("caller").agg(
         F.count(F.lit(1)).alias("n_calls"),
         distinct.alias("est"),

@@ -47,6 +47,11 @@ def _calls(spark, d, with_landed_at=False):
     return R.call_records(lines(spark, d, "call_lines"), with_landed_at=with_landed_at)
 
 
+def _call_lines_as_read(spark, d, with_landed_at=False):
+    """Valid call rows with reloads still in; the operators narrow, then dedupe."""
+    return R.call_records(lines(spark, d, "call_lines"), with_landed_at=with_landed_at, dedupe=False)
+
+
 def _points(spark, d):
     return R.point_rows(lines(spark, d, "point_lines"))
 
@@ -192,27 +197,27 @@ def kmeans_converged(spark: SparkSession, data_dir: str, state_dir: str | None =
 # --- calls --------------------------------------------------------------------------------
 
 def std_call_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.std_call_minutes(_calls(spark, data_dir))
+    return C.std_call_minutes(_call_lines_as_read(spark, data_dir), dedupe=True)
 
 
 def heavy_std_callers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.heavy_std_callers(_calls(spark, data_dir))
+    return C.heavy_std_callers(_call_lines_as_read(spark, data_dir), dedupe=True)
 
 
 def caller_daily_std_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.caller_daily_std_minutes(_calls(spark, data_dir))
+    return C.caller_daily_std_minutes(_call_lines_as_read(spark, data_dir), dedupe=True)
 
 
 def caller_callee_std_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.caller_callee_std_minutes(_calls(spark, data_dir))
+    return C.caller_callee_std_minutes(_call_lines_as_read(spark, data_dir), dedupe=True)
 
 
 def call_minutes_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.call_minutes_histogram(_calls(spark, data_dir))
+    return C.call_minutes_histogram(_call_lines_as_read(spark, data_dir), dedupe=True)
 
 
 def hourly_call_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.hourly_call_load(_calls(spark, data_dir))
+    return C.hourly_call_load(_call_lines_as_read(spark, data_dir), dedupe=True)
 
 
 def distinct_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,11 +225,11 @@ def distinct_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_call_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.late_call_lines(_calls(spark, data_dir, with_landed_at=True))
+    return C.late_call_lines(_call_lines_as_read(spark, data_dir, with_landed_at=True), dedupe=True)
 
 
 def approx_distinct_callees(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.approx_distinct_callees(_calls(spark, data_dir))
+    return C.approx_distinct_callees(_call_lines_as_read(spark, data_dir), dedupe=True)
 
 
 def std_flag_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

@@ -35,7 +35,7 @@ def _reason(*checks: tuple[Column, str]) -> Column:
     return expr
 
 
-def _one_per_line_id(rows: DataFrame) -> DataFrame:
+def one_per_line_id(rows: DataFrame) -> DataFrame:
     """Rows with a repeated line_id are exact copies: keep one.
 
     In batch this is a hash aggregation over all typed columns (with a
@@ -46,7 +46,7 @@ def _one_per_line_id(rows: DataFrame) -> DataFrame:
 
 def _accepted(parsed: DataFrame, columns: list[str], dedupe: bool) -> DataFrame:
     rows = parsed.where(F.col("reason").isNull()).select(*columns)
-    return _one_per_line_id(rows) if dedupe else rows
+    return one_per_line_id(rows) if dedupe else rows
 
 
 # --- order items: "txn<TAB>item" ---------------------------------------------
@@ -84,7 +84,7 @@ def first_tab_item_rows(lines: DataFrame) -> DataFrame:
         lines.select("line_id", f.alias("f"))
         .where(F.size("f") == 2)
         .select("line_id", trim_ctrl(F.get("f", 0)).alias("txn_id"), trim_ctrl(F.get("f", 1)).alias("item"))
-        .transform(_one_per_line_id)
+        .transform(one_per_line_id)
     )
 
 
@@ -195,7 +195,7 @@ def parse_calls(lines: DataFrame) -> DataFrame:
 CALL_COLUMNS = ["line_id", "caller", "callee", "start_ts", "end_ts", "flag"]
 
 
-def call_records(lines: DataFrame, with_landed_at: bool = False) -> DataFrame:
+def call_records(lines: DataFrame, with_landed_at: bool = False, dedupe: bool = True) -> DataFrame:
     """Typed call records, one per distinct line_id.
 
     Caller and callee are kept untrimmed; times must be exactly
@@ -203,9 +203,13 @@ def call_records(lines: DataFrame, with_landed_at: bool = False) -> DataFrame:
     (so '2023-02-30', '24:00:00', '2023-1-5 9:3:0' and 'T' separators drop
     the line); the flag is trimmed and otherwise free text. A call ending
     before it starts is kept.
+
+    With ``dedupe=False`` reloaded lines are kept, for callers that narrow
+    and filter first and then keep one row per line_id themselves (see
+    :mod:`tallyframe.operators.calls`), which shuffles far less.
     """
     cols = CALL_COLUMNS + (["landed_at"] if with_landed_at else [])
-    return _accepted(parse_calls(lines), cols, dedupe=True)
+    return _accepted(parse_calls(lines), cols, dedupe=dedupe)
 
 
 # --- tagged food rows: "Tag key value" -------------------------------------------
@@ -332,7 +336,7 @@ def rejected_lines(tables: dict[str, DataFrame]) -> DataFrame:
         else:
             raise ValueError(f"unknown landing table: {name}")
         rej = rej.select(F.lit(name).alias("source"), "line_id", "file_name", "line", "reason")
-        parts.append(_one_per_line_id(rej) if name in repeating else rej)
+        parts.append(one_per_line_id(rej) if name in repeating else rej)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
