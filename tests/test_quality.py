@@ -71,3 +71,18 @@ def test_recommendations_are_missing_items(spark, sf001):
     clash = recs.join(baskets, "line_id").where(F.array_contains("items", F.col("item")))
     assert clash.count() == 0
     assert recs.groupBy("line_id").count().where("count > 3").count() == 0
+
+
+def test_quarantine_and_accepted_cover_every_line(spark, sf001):
+    rejected = landing.rejected_lines(spark, sf001)
+    readers = {
+        "order_item_lines": landing.order_item_rows, "basket_lines": landing.basket_rows,
+        "group_value_lines": landing.group_value_rows, "point_lines": landing.point_rows,
+        "call_lines": landing.call_records, "food_lines": landing.food_tagged_rows,
+    }
+    for table, reader in readers.items():
+        all_ids = landing.lines(spark, sf001, table).select("line_id").distinct()
+        ok = reader(spark, sf001).select("line_id")
+        bad = rejected.where(F.col("source") == table).select("line_id")
+        assert ok.intersect(bad).count() == 0, table
+        assert ok.union(bad).distinct().count() == all_ids.count(), table
