@@ -1,9 +1,11 @@
 """Streaming jobs over a landing folder.
 
-The landing folder receives one file per delivered text file, holding its
-lines in the line-table layout (``line_id, file_name, landed_at, line``).
-Files are picked up oldest first (by modification time, which the landing
-process sets to the landing time), a bounded number per micro-batch.
+The landing folder (a path or glob) receives parquet files holding
+delivered lines in the line-table layout (``line_id, file_name,
+landed_at, line``), one landing file per delivered file or per run of
+consecutive delivered files, never splitting one. Files are picked up
+oldest first (by modification time, which the landing process sets in
+landing order), a bounded number per micro-batch.
 
 Each job runs a Structured Streaming query whose progress lives in its
 ``checkpoint_dir``: reading rules are the batch readers', repeated line ids
