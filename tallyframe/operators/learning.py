@@ -64,17 +64,22 @@ def basket_item_recommender(baskets: DataFrame, min_support: float, top_n: int =
     Rules x -> y come from frequent item pairs (confidence = freq(x, y) /
     freq(x)). A basket's candidates are the consequents of rules whose
     antecedent it holds and which it lacks; the score is the best such
-    confidence and the ``top_n`` best candidates are kept per basket. The
-    rules are few (bounded like any frequent level) and join each basket
-    item; the ranking window is per basket.
+    confidence and the ``top_n`` best candidates are kept per basket. Single
+    items and pairs come from one level-wise run. The rules are few
+    (bounded like any frequent level) and join each basket item; the
+    ranking window is per basket.
     """
-    n = I.count_baskets(baskets)
-    singles = I.frequent_single_items(baskets, min_support, n).select(F.col("items")[0].alias("x"),
-                                                                        F.col("freq").alias("fx"))
-    pairs = I.frequent_level(baskets, min_support, 2)
+    levels = dict(I.frequent_levels(baskets, min_support, max_k=2))
+    empty = baskets.sparkSession.createDataFrame([], "items array<string>, freq bigint")
+    singles = levels.get(1, empty).select(F.col("items")[0].alias("x"), F.col("freq").alias("fx"))
+    pairs = levels.get(2, empty)
     directed = pairs.select(F.col("items")[0].alias("x"), F.col("items")[1].alias("y"), "freq").unionByName(
         pairs.select(F.col("items")[1].alias("x"), F.col("items")[0].alias("y"), "freq"))
     rules = directed.join(singles, "x").select("x", "y", (F.col("freq") / F.col("fx")).alias("confidence"))
+    # One item may sit in a third of all baskets: join the (few, counted)
+    # rules by broadcast so that item never lands in one task.
+    if rules.count() <= I.BROADCAST_LEVEL_ROWS:
+        rules = F.broadcast(rules)
     held = baskets.select("line_id", "txn_id", "items", F.explode("items").alias("x"))
     cands = (held.join(rules, "x")
              .where(~F.array_contains("items", F.col("y")))
