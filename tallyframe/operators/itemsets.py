@@ -102,6 +102,10 @@ def _keep_items(baskets: DataFrame, itemsets: DataFrame, k: int) -> DataFrame:
             else F.array().cast("array<string>")
         out = baskets.select("line_id", "txn_id", F.array_sort(cut).alias("items"))
     else:
+        # A popular item may be in a third of all baskets: broadcast the
+        # counted item set when it fits, else let adaptive skew handling split it.
+        if n_allowed <= BROADCAST_LEVEL_ROWS:
+            allowed = F.broadcast(allowed)
         exploded = baskets.select("line_id", "txn_id", F.explode("items").alias("item"))
         out = (exploded.join(allowed, "item", "left_semi")
                .groupBy("line_id", "txn_id").agg(F.array_sort(F.collect_list("item")).alias("items")))
