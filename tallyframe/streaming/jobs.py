@@ -55,7 +55,7 @@ from tallyframe.operators import stats as S
 from tallyframe.operators import transactions as T
 from tallyframe.sources import readers as R
 from tallyframe.session import path_exists
-from tallyframe.streaming.tables import read_latest, read_sums, with_batch, write_changes
+from tallyframe.streaming.tables import compact, read_latest, read_sums, with_batch, write_changes
 
 LINE_SCHEMA = _schema("line_id bigint, file_name string, landed_at timestamp, line string")
 
@@ -297,3 +297,22 @@ def read_hourly_std_minutes(spark: SparkSession, target_dir: str, closed_only: b
 
 def read_late_calls(spark: SparkSession, target_dir: str) -> DataFrame:
     return spark.read.schema(with_batch(LATE_CALLS)).parquet(f"{target_dir.rstrip('/')}/late")
+
+
+# Target table of each job: schema, key columns, whether values add up, and subfolder.
+_TARGETS = {
+    "heavy_std_callers": (CALLER_TOTALS, ["caller"], False, None),
+    "pixel_histogram": (PIXEL_COUNTS, ["value"], False, None),
+    "txn_cost": (TXN_COSTS, ["txn_id"], False, None),
+    "repeated_item_index": (ITEM_TXNS, ["item"], False, None),
+    "food_latest_values": (FOOD_SIDES, ["key"], False, None),
+    "single_item_counts": (ITEM_BASKETS, ["item"], False, None),
+    "hourly_std_minutes": (WINDOW_DELTAS, ["window_start"], True, "windows"),
+}
+
+
+def compact_target(spark: SparkSession, job, target_dir: str) -> int | None:
+    """Snapshot a stream job's target so reads skip the change sets before it."""
+    schema, keys, additive, sub = _TARGETS[job.__name__]
+    table = f"{target_dir.rstrip('/')}/{sub}" if sub else target_dir
+    return compact(spark, table, schema, keys, additive)
