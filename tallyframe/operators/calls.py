@@ -122,21 +122,22 @@ def late_call_lines(calls: DataFrame, max_seconds: int = 86400, dedupe: bool = F
 def approx_distinct_callees(calls: DataFrame, rsd: float | None = None, dedupe: bool = False) -> DataFrame:
     """``caller, n_calls, approx_callees``: distinct callees per caller, within 5%.
 
-    By default the count is exact, planned as a two-level aggregation:
-    (caller, callee) pairs are made distinct with a map-side pass and
-    shuffled on the pair, so the busiest caller is spread over many tasks,
-    then counted per caller. A per-caller sketch (``rsd`` given, e.g. 0.01
+    By default the count is exact, as a two-level aggregation: calls are
+    counted per (caller, callee) pair, shuffled on the pair, so the busiest
+    caller is spread over many tasks, then pairs are counted per caller. A per-caller sketch (``rsd`` given, e.g. 0.01
     for HyperLogLog++ at five standard deviations inside the bound) costs
     about 12 KB per caller in every task that sees it, which outgrows the
     distinct pairs once callers are many, so it is only the opt-in choice
     for few, very busy callers. The result is clamped to [1, n_calls].
     """
-    distinct = F.countDistinct("callee") if rsd is None else F.approx_count_distinct("callee", rsd)
     calls = _narrow(calls, ["caller", "callee"], dedupe)
-    return calls.groupBy("caller").agg(
-        F.count(F.lit(1)).alias("n_calls"),
-        distinct.alias("est"),
-    ).select(
+    if rsd is None:
+        per_pair = calls.groupBy("caller", "callee").agg(F.count(F.lit(1)).alias("n"))
+        counted = per_pair.groupBy("caller").agg(F.sum("n").alias("n_calls"), F.count(F.lit(1)).alias("est"))
+    else:
+        counted = calls.groupBy("caller").agg(
+            F.count(F.lit(1)).alias("n_calls"), F.approx_count_distinct("callee", rsd).alias("est"))
+    return counted.select(
         "caller", "n_calls",
         F.least(F.greatest(F.col("est"), F.lit(1)), F.col("n_calls")).cast("bigint").alias("approx_callees"),
     )

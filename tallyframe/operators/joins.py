@@ -44,16 +44,21 @@ def one_per_key(rows: DataFrame, key: str = "key", value: str = "value", order:
 
 
 def one_value_per_key(rows: DataFrame, tags: tuple[str, str] = (PRICE_TAG, QUANTITY_TAG)) -> DataFrame:
-    """``tag, key, first_value, last_value, n_rows, n_distinct`` per (tag, key) of the two tables."""
-    return (
+    """``tag, key, first_value, last_value, n_rows, n_distinct`` per (tag, key) of the two tables.
+
+    Two levels: per (tag, key, value) first, shuffled on all three, then per
+    (tag, key), so a key with many conflicting values is spread out first.
+    """
+    per_value = (
         rows.where(F.col("tag").isin(*tags))
-        .groupBy("tag", "key")
-        .agg(
-            F.min_by("value", "line_id").alias("first_value"),
-            F.max_by("value", "line_id").alias("last_value"),
-            F.count(F.lit(1)).alias("n_rows"),
-            F.countDistinct("value").alias("n_distinct"),
-        )
+        .groupBy("tag", "key", "value")
+        .agg(F.min("line_id").alias("lo"), F.max("line_id").alias("hi"), F.count(F.lit(1)).alias("n"))
+    )
+    return per_value.groupBy("tag", "key").agg(
+        F.min_by("value", "lo").alias("first_value"),
+        F.max_by("value", "hi").alias("last_value"),
+        F.sum("n").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_distinct"),
     )
 
 

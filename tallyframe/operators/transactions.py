@@ -59,14 +59,19 @@ def txn_cost(rows: DataFrame) -> DataFrame:
 def txn_summary(rows: DataFrame) -> DataFrame:
     """``txn_id, n_lines, n_items, n_starred, cost`` for every transaction.
 
-    The distinct-item count is planned as a two-level aggregation
-    (txn, item) then txn, so a huge transaction is pre-reduced per task.
+    Two levels: per (txn, item) first, shuffled on the pair, then per txn
+    with partial sums, so even a transaction holding a large share of all
+    lines never has its items deduplicated in one task.
     """
-    return rows.groupBy("txn_id").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.countDistinct("item").alias("n_items"),
-        F.count(F.when(F.contains("item", F.lit(DISCOUNT_MARKER)), 1)).alias("n_starred"),
-        F.sum(item_cost("item")).cast("double").alias("cost"),
+    per_item = rows.groupBy("txn_id", "item").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(item_cost("item")).alias("cost"),
+    )
+    return per_item.groupBy("txn_id").agg(
+        F.sum("lines").alias("n_lines"),
+        F.count(F.lit(1)).alias("n_items"),
+        F.sum(F.when(F.contains("item", F.lit(DISCOUNT_MARKER)), F.col("lines")).otherwise(0)).alias("n_starred"),
+        F.sum("cost").cast("double").alias("cost"),
     )
 
 
@@ -85,10 +90,15 @@ def repeated_item_index(rows: DataFrame, min_txns: int = 2) -> DataFrame:
 
 
 def item_txn_counts(rows: DataFrame) -> DataFrame:
-    """``item, n_txns, n_lines``: per item, distinct transactions and lines, without member lists."""
-    return rows.groupBy("item").agg(
-        F.countDistinct("txn_id").alias("n_txns"),
-        F.count(F.lit(1)).alias("n_lines"),
+    """``item, n_txns, n_lines``: per item, distinct transactions and lines, without member lists.
+
+    Counted per (item, txn) first, shuffled on the pair, so the most popular
+    item's transactions are spread over many tasks before the final count.
+    """
+    per_txn = rows.groupBy("item", "txn_id").agg(F.count(F.lit(1)).alias("lines"))
+    return per_txn.groupBy("item").agg(
+        F.count(F.lit(1)).alias("n_txns"),
+        F.sum("lines").alias("n_lines"),
     )
 
 
