@@ -102,3 +102,27 @@ def test_itemset_report_round_trip_and_overwrite(spark, scratch):
     empty = write_files(f"{scratch}/none", {"e.txt": "\n\n"})
     with pytest.raises(ValueError):
         RP.frequent_itemsets_report(spark, empty, f"{scratch}/empty", 0.5)
+
+
+def test_inverted_index_report(spark, scratch):
+    src = write_files(f"{scratch}/orders", {"o.txt": " t1\tbread \nt2\tbread\nt1\tbread\nt3\tsoda\tcan\nt4\tsoda\tcan\nt5 x\n"})
+    RP.repeated_item_index_report(spark, src, f"{scratch}/index")
+    assert report_lines(f"{scratch}/index") == ["bread\tt1\tt2", "soda\tcan\tt3\tt4"]
+
+
+def test_report_is_ordered_across_part_files(spark, scratch):
+    # Made-up transactions spread over several files so the sort spans several tasks.
+    files = {f"f{i}.txt": "".join(f"t{(i * 7919 + j * 104729) % 997:03d}\titem{j % 13}\n" for j in range(400))
+             for i in range(4)}
+    src = write_files(f"{scratch}/many", files)
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        RP.txn_cost_report(spark, src, f"{scratch}/costs")
+    finally:
+        spark.conf.set(key, before)
+    parts = glob.glob(os.path.join(f"{scratch}/costs", "part-*"))
+    keys = [line.split("\t")[0] for line in report_lines(f"{scratch}/costs")]
+    assert len(parts) > 1
+    assert keys == sorted(keys) and len(keys) == len(set(keys))
