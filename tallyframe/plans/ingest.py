@@ -23,7 +23,6 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyframe.session import path_exists
 from tallyframe.sources import readers as R

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.functions.text import java_double_text
 from tallyframe.operators import calls as C
 from tallyframe.operators import itemsets as I
 from tallyframe.operators import joins as J
@@ -26,8 +27,8 @@ TAB = "\t"
 
 
 def _num(c: str) -> Column:
-    """A number as Java prints it: integers plainly, doubles in shortest form ('92.0')."""
-    return F.col(c).cast("string")
+    """A number as text: integers plainly, doubles in shortest round-trip form ('92.0')."""
+    return java_double_text(c)
 
 
 def _or_null(c: str) -> Column:
