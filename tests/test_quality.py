@@ -86,3 +86,48 @@ def test_quarantine_and_accepted_cover_every_line(spark, sf001):
         bad = rejected.where(F.col("source") == table).select("line_id")
         assert ok.intersect(bad).count() == 0, table
         assert ok.union(bad).distinct().count() == all_ids.count(), table
+
+
+def test_kmeans_converged_on_the_table_matches_python(spark, sf001):
+    values = [float(r["value"]) for r in landing.point_rows(spark, sf001).collect()]
+    centers = [4.0, 12.0, 24.0]
+    rounds = 0
+    while rounds < 100 and centers:
+        groups = {}
+        for v in values:
+            best = min(range(len(centers)), key=lambda i: (abs(v - centers[i]), i))
+            groups.setdefault(best, []).append(v)
+        new = [sum(groups[i]) / len(groups[i]) for i in sorted(groups)]
+        sizes = [len(groups[i]) for i in sorted(groups)]
+        rounds += 1
+        if new == centers:
+            break
+        centers = new
+    got = sorted((r["center"], r["n_points"], r["rounds"]) for r in landing.kmeans_converged(spark, sf001).collect())
+    want = sorted(zip(centers, sizes))
+    assert [g[1] for g in got] == [w[1] for w in want]
+    assert all(g[2] == rounds for g in got)
+    for (c, _, _), (wc, _) in zip(got, want):
+        assert abs(c - wc) <= 1e-9 * max(1.0, abs(wc))
+
+
+def test_rules_and_maximal_sets_match_python(spark, sf001):
+    found = {tuple(r["items"]): r["freq"] for r in landing.frequent_itemsets(spark, sf001).collect()}
+    n = landing.basket_total(spark, sf001).first()["total"]
+    want_rules = {}
+    for s, fs in found.items():
+        if len(s) < 2:
+            continue
+        for y in s:
+            x = tuple(i for i in s if i != y)
+            conf = fs / found[x]
+            if conf >= 0.5:
+                want_rules[(x, y)] = (conf, conf / (found[(y,)] / n), fs / n)
+    got = {(tuple(r["antecedent"]), r["consequent"]): (r["confidence"], r["lift"], r["support"])
+           for r in landing.association_rules(spark, sf001).collect()}
+    assert got.keys() == want_rules.keys()
+    for k, v in want_rules.items():
+        assert all(abs(a - b) <= 1e-12 * max(1.0, abs(b)) for a, b in zip(got[k], v))
+    maximal = {s for s in found if not any(len(t) > len(s) and set(s) <= set(t) for t in found)}
+    got_max = {tuple(r["items"]) for r in landing.maximal_frequent_itemsets(spark, sf001).collect()}
+    assert got_max == maximal
