@@ -8,13 +8,16 @@ loaded and its rejected lines together.
 
 Commit protocol of the incremental target folder::
 
-    runs/run=<id>/rows/       new call rows (line ids not loaded before)
+    runs/run=<id>/rows/       new call rows (line ids not loaded before), partitioned
+                              by id_block = line_id div 2^20
     runs/run=<id>/files/      names of the files this run loaded
     runs/run=<id>/rejected/   lines of those files that the reading rejects
     runs/run=<id>/_COMMITTED  written last; a run without it never happened
 
 Readers only see committed runs, so a run that fails part way leaves
 nothing visible; the next run loads the same files again under a new id.
+The duplicate check of a run reads only the id blocks its new rows fall in
+(partition pruning), so its cost follows what it loads, not the table size.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyframe.session import path_exists
 from tallyframe.sources import readers as R
@@ -51,6 +55,10 @@ def write_typed_tables(tables: dict[str, DataFrame], out_dir: str, mode: str = "
 
 CALL_ROW_DDL = ("line_id bigint, caller string, callee string, start_ts timestamp_ntz, "
                 "end_ts timestamp_ntz, flag string")
+CALL_COLUMNS = ["line_id", "caller", "callee", "start_ts", "end_ts", "flag"]
+# Width of one id block of the stored rows, and the most blocks a run prunes to.
+ID_BLOCK_BITS = 20
+MAX_PRUNED_BLOCKS = 10_000
 
 
 def _fs(spark: SparkSession, path: str):
@@ -80,9 +88,23 @@ def _union_runs(spark: SparkSession, target_dir: str, part: str, ddl: str) -> Da
     return spark.read.schema(ddl).parquet(*[f"{r}/{part}" for r in runs])
 
 
+def _stored_rows(spark: SparkSession, target_dir: str, blocks: list[int] | None = None) -> DataFrame:
+    runs = committed_runs(spark, target_dir)
+    ddl = CALL_ROW_DDL + ", id_block bigint"
+    if not runs:
+        return spark.createDataFrame([], ddl)
+    parts = [spark.read.option("basePath", f"{r}/rows").schema(ddl).parquet(f"{r}/rows") for r in runs]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    if blocks is not None:
+        out = out.where(F.col("id_block").isin(blocks))
+    return out
+
+
 def ingested_calls(spark: SparkSession, target_dir: str) -> DataFrame:
     """The typed call table: every committed run's rows, one per line_id."""
-    return _union_runs(spark, target_dir, "rows", CALL_ROW_DDL)
+    return _stored_rows(spark, target_dir).select(*CALL_COLUMNS)
 
 
 def loaded_files(spark: SparkSession, target_dir: str) -> DataFrame:
@@ -110,11 +132,17 @@ def ingest_call_files(spark: SparkSession, lines: DataFrame, target_dir: str) ->
         files.unpersist()
         return None
     run = f"{root}/runs/run={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    rows = R.call_records(fresh).join(ingested_calls(spark, root).select("line_id"), "line_id", "left_anti")
-    write_table(rows, f"{run}/rows")
+    block = F.shiftright(F.col("line_id"), ID_BLOCK_BITS)
+    new = R.call_records(fresh).withColumn("id_block", block).persist()
+    touched = new.select("id_block").distinct()
+    blocks = [r["id_block"] for r in touched.limit(MAX_PRUNED_BLOCKS + 1).collect()]
+    stored = _stored_rows(spark, root, blocks if len(blocks) <= MAX_PRUNED_BLOCKS else None)
+    rows = new.join(stored.select("line_id", "id_block"), ["line_id", "id_block"], "left_anti")
+    rows.write.partitionBy("id_block").parquet(f"{run}/rows")
     write_table(files, f"{run}/files")
     write_table(R.rejected_lines({"call_lines": fresh}), f"{run}/rejected")
     fs, p, jvm = _fs(spark, f"{run}/_COMMITTED")
     fs.create(p, False).close()
     files.unpersist()
+    new.unpersist()
     return run
