@@ -2,9 +2,13 @@
 
 Each function takes ``(spark, data_dir)``, where ``data_dir`` holds the
 landing tables as ``<name>.parquet`` (columns ``line_id, file_name,
-landed_at, line``), reads what it needs and returns the result DataFrame
-without running it (except where a scalar such as the basket count must be
-known first). Parameters carry the defaults the jobs are run with.
+landed_at, line``), reads what it needs and returns the result DataFrame.
+Most return a lazy plan; the ones that must know something first run
+Spark jobs before returning: itemset jobs count the baskets (and FP-growth
+fits), k-means runs its rounds, the classifier fits and saves its model,
+and the heavy-hitter sketch writes its merged summaries. Only scalars and
+bounded results (centres, level sizes, allowed items) reach the driver.
+Parameters carry the defaults the jobs are run with.
 """
 
 from __future__ import annotations
