@@ -51,3 +51,10 @@ def test_two_branch_jobs_scan_their_table_once(spark, sf0001):
         df.collect()
         final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
         assert final.count("FileScan") == 1, name
+
+
+def test_last_value_food_joins_need_no_join(spark, sf0001):
+    for name in ("food_full_join", "food_left_join", "food_inner_join"):
+        text = plan(getattr(landing, name)(spark, sf0001))
+        assert "Join" not in text, name
+        assert text.count("FileScan") == 1, name
