@@ -30,7 +30,7 @@ def load_line_table(spark: SparkSession, path: str) -> DataFrame:
     return df.repartition(cores) if splits < cores else df
 
 
-def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+def scan_lines(spark: SparkSession, path: str, with_order: bool = False) -> DataFrame:
     """Read a text file, folder or glob as a line table.
 
     LF, CRLF and CR line ends and a missing final newline are all accepted.
@@ -40,11 +40,20 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     Spark packs file splits into tasks (largest first), which plays the role
     of arrival order; callers needing a fixed cross-file order pass line
     tables with their own ids. ``landed_at`` is the file's modification time.
+
+    ``with_order`` adds ``seq``, a struct (file path, split start, line_id)
+    that orders lines by file name and then by position in the file; it can
+    serve as the ordering column wherever first/last must not depend on how
+    splits were packed.
     """
     raw = spark.read.text(path)
-    return raw.select(
+    out = raw.select(
         F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("line"),
+        F.col("_metadata.file_block_start").alias("block_start"),
     )
+    if with_order:
+        out = out.withColumn("seq", F.struct("file_name", "block_start", "line_id"))
+    return out.drop("block_start")

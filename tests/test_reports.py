@@ -126,3 +126,15 @@ def test_report_is_ordered_across_part_files(spark, scratch):
     keys = [line.split("\t")[0] for line in report_lines(f"{scratch}/costs")]
     assert len(parts) > 1
     assert keys == sorted(keys) and len(keys) == len(set(keys))
+
+
+def test_scan_order_follows_file_name_then_position(spark, scratch):
+    from tallyframe.sources.lines import scan_lines
+
+    # Made-up files of different sizes, so split packing would reorder them.
+    src = write_files(f"{scratch}/ordered", {"a.txt": "a1\na2\n", "b.txt": "b1\nb2\nb3 long line here\n",
+                                             "c.txt": "c1\n"})
+    lines = scan_lines(spark, src, with_order=True)
+    got = [r["line"] for r in lines.orderBy("seq").collect()]
+    assert got == ["a1", "a2", "b1", "b2", "b3 long line here", "c1"]
+    assert lines.select("line_id").distinct().count() == 6
