@@ -62,10 +62,14 @@ def one_value_per_key(rows: DataFrame, tags: tuple[str, str] = (PRICE_TAG, QUANT
     )
 
 
-def collapse_sides(rows: DataFrame, keep: str = "last") -> DataFrame:
-    """``key, price, quantity``: per key, the kept value of each side (NULL when absent)."""
+def collapse_sides(rows: DataFrame, keep: str = "last", order: str = "line_id") -> DataFrame:
+    """``key, price, quantity``: per key, the kept value of each side (NULL when absent).
+
+    ``order`` ranks rows for first/last: ``line_id`` by default, or a text
+    scan's ``seq`` (file name, then position).
+    """
     pick = _pick(keep)
-    lid = F.col("line_id")
+    lid = F.col(order)
     return (
         rows.where(F.col("tag").isin(PRICE_TAG, QUANTITY_TAG))
         .groupBy("key")
@@ -76,29 +80,30 @@ def collapse_sides(rows: DataFrame, keep: str = "last") -> DataFrame:
     )
 
 
-def left_join(rows: DataFrame) -> DataFrame:
+def left_join(rows: DataFrame, order: str = "line_id") -> DataFrame:
     """``key, price, quantity`` for every priced key; quantity NULL when the key has none."""
-    return collapse_sides(rows).where(F.col("price").isNotNull())
+    return collapse_sides(rows, order=order).where(F.col("price").isNotNull())
 
 
-def inner_join(rows: DataFrame) -> DataFrame:
+def inner_join(rows: DataFrame, order: str = "line_id") -> DataFrame:
     """``key, price, quantity`` for keys with both a price and a quantity."""
-    return collapse_sides(rows).where(F.col("price").isNotNull() & F.col("quantity").isNotNull())
+    return collapse_sides(rows, order=order).where(F.col("price").isNotNull() & F.col("quantity").isNotNull())
 
 
-def full_join(rows: DataFrame) -> DataFrame:
+def full_join(rows: DataFrame, order: str = "line_id") -> DataFrame:
     """``key, price, quantity`` for keys on either side; a missing side is NULL."""
-    return collapse_sides(rows)
+    return collapse_sides(rows, order=order)
 
 
-def right_join(rows: DataFrame) -> DataFrame:
+def right_join(rows: DataFrame, order: str = "line_id") -> DataFrame:
     """``key, price, quantity``: every quantity row, with its key's first price or NULL.
 
     The price side is collapsed to one row per key before the join, so the
     join is many-to-one; a hot key on the quantity side is split by adaptive
     skew-join handling rather than landing whole in one task.
     """
-    prices = one_per_key(rows.where(F.col("tag") == PRICE_TAG), keep="first").withColumnRenamed("value", "price")
+    prices = one_per_key(rows.where(F.col("tag") == PRICE_TAG), order=order, keep="first") \
+        .withColumnRenamed("value", "price")
     quantities = rows.where(F.col("tag") == QUANTITY_TAG).select("key", F.col("value").alias("quantity"))
     return quantities.join(prices, "key", "left").select("key", "price", "quantity")
 

@@ -4,7 +4,8 @@ Each job reads a folder (or file, or glob) of delivered text lines, applies
 the table's reading rules, computes its result and writes a text report:
 one line per result row in key order across ordered part files. A job
 fails when the output folder exists unless ``mode='overwrite'`` is passed
-(the itemset report is the one meant to be rerun in place).
+(the itemset report is the one meant to be rerun in place). The food joins
+take "first" and "last" in file-name order, then position in the file.
 """
 
 from __future__ import annotations
@@ -104,7 +105,7 @@ def heavy_std_callers_report(spark: SparkSession, input_path: str, output_path:
 
 def food_left_join_report(spark: SparkSession, input_path: str, output_path: str, mode: str = "errorifexists"):
     """``key price quantity<TAB>`` per priced key; a missing quantity leaves the field empty."""
-    joined = J.left_join(R.food_int_rows(scan_lines(spark, input_path)))
+    joined = J.left_join(R.food_int_rows(scan_lines(spark, input_path, with_order=True)), order="seq")
     line = F.concat(F.col("key"), F.lit(" "), _num("price"), F.lit(" "),
                     F.coalesce(_num("quantity"), F.lit("")), F.lit(TAB))
     write_report(joined, output_path, line, ["key"], mode)
@@ -112,20 +113,20 @@ def food_left_join_report(spark: SparkSession, input_path: str, output_path: str
 
 def food_right_join_report(spark: SparkSession, input_path: str, output_path: str, mode: str = "errorifexists"):
     """``key<TAB>price<TAB>quantity`` per quantity row, a missing price printed as null."""
-    joined = J.right_join(R.food_tagged_rows(scan_lines(spark, input_path)))
+    joined = J.right_join(R.food_tagged_rows(scan_lines(spark, input_path, with_order=True)), order="seq")
     line = F.concat_ws(TAB, "key", _or_null("price"), "quantity")
     write_report(joined, output_path, line, ["key"], mode)
 
 
 def food_inner_join_report(spark: SparkSession, input_path: str, output_path: str, mode: str = "errorifexists"):
     """``key price quantity`` for keys with both sides, ordered by key."""
-    joined = J.inner_join(R.food_space_rows(scan_lines(spark, input_path)))
+    joined = J.inner_join(R.food_space_rows(scan_lines(spark, input_path, with_order=True)), order="seq")
     write_report(joined, output_path, F.concat_ws(" ", "key", "price", "quantity"), ["key"], mode)
 
 
 def food_full_join_report(spark: SparkSession, input_path: str, output_path: str, mode: str = "errorifexists"):
     """``key<TAB>price<TAB>quantity`` for keys on either side, missing values printed as null."""
-    joined = J.full_join(R.food_tagged_rows(scan_lines(spark, input_path)))
+    joined = J.full_join(R.food_tagged_rows(scan_lines(spark, input_path, with_order=True)), order="seq")
     write_report(joined, output_path, F.concat_ws(TAB, "key", _or_null("price"), _or_null("quantity")), ["key"], mode)
 
 

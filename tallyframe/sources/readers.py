@@ -44,8 +44,13 @@ def one_per_line_id(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["line_id"]) if rows.isStreaming else rows.distinct()
 
 
+def _order_columns(lines: DataFrame) -> list[str]:
+    """The optional file-order column of text scans, carried through when present."""
+    return ["seq"] if "seq" in lines.columns else []
+
+
 def _accepted(parsed: DataFrame, columns: list[str], dedupe: bool) -> DataFrame:
-    rows = parsed.where(F.col("reason").isNull()).select(*columns)
+    rows = parsed.where(F.col("reason").isNull()).select(*columns, *_order_columns(parsed))
     return one_per_line_id(rows) if dedupe else rows
 
 
@@ -218,7 +223,7 @@ def parse_food(lines: DataFrame) -> DataFrame:
     """Trim the line, split on runs of white space, exactly 3 fields kept as text."""
     f = F.split(trim_ctrl("line"), WHITESPACE_RUN)
     return lines.select(
-        "line_id", "file_name", "landed_at", "line",
+        "line_id", "file_name", "landed_at", "line", *_order_columns(lines),
         F.get(f, 0).alias("tag"), F.get(f, 1).alias("key"), F.get(f, 2).alias("value"),
         _reason((F.size(f) == 3, "field_count")).alias("reason"),
     )
@@ -237,10 +242,11 @@ def food_int_rows(lines: DataFrame) -> DataFrame:
     trimmed; the value must be a strict 32-bit integer (-1 is a value).
     """
     f = split_fields("line", WHITESPACE_CHARS)
+    extra = _order_columns(lines)
     return (
-        lines.select("line_id", f.alias("f"))
+        lines.select("line_id", *extra, f.alias("f"))
         .where(F.size("f") == 3)
-        .select("line_id",
+        .select("line_id", *extra,
                 trim_ctrl(F.get("f", 0)).alias("tag"),
                 trim_ctrl(F.get("f", 1)).alias("key"),
                 strict_int(trim_ctrl(F.get("f", 2))).alias("value"))
@@ -256,10 +262,11 @@ def food_space_rows(lines: DataFrame) -> DataFrame:
     untouched, so a doubled space shifts fields and a trailing CR stays.
     """
     f = split_fields("line", " ")
+    extra = _order_columns(lines)
     return (
-        lines.select("line_id", f.alias("f"))
+        lines.select("line_id", *extra, f.alias("f"))
         .where(F.size("f") >= 3)
-        .select("line_id", F.get("f", 0).alias("tag"), F.get("f", 1).alias("key"), F.get("f", 2).alias("value"))
+        .select("line_id", *extra, F.get("f", 0).alias("tag"), F.get("f", 1).alias("key"), F.get("f", 2).alias("value"))
     )
 
 

@@ -138,3 +138,14 @@ def test_scan_order_follows_file_name_then_position(spark, scratch):
     got = [r["line"] for r in lines.orderBy("seq").collect()]
     assert got == ["a1", "a2", "b1", "b2", "b3 long line here", "c1"]
     assert lines.select("line_id").distinct().count() == 6
+
+
+def test_food_reports_take_last_in_file_name_order(spark, scratch):
+    # Made-up menu files; the later-named one is larger, so split packing reads it first.
+    filler = "".join(f"FoodRating Dish{i} {i}\n" for i in range(200))
+    src = write_files(f"{scratch}/menus", {"a.txt": "FoodPrice Pizza 8\nFoodQuantity Pizza 1\n",
+                                           "b.txt": filler + "FoodPrice Pizza 9\nFoodQuantity Pizza 2\n"})
+    RP.food_full_join_report(spark, src, f"{scratch}/full")
+    assert report_lines(f"{scratch}/full") == ["Pizza\t9\t2"]
+    RP.food_right_join_report(spark, src, f"{scratch}/right")
+    assert sorted(report_lines(f"{scratch}/right")) == ["Pizza\t8\t1", "Pizza\t8\t2"]
