@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import byte_bpe, language, quality, secrets, simhash, token_files
+from tallyframe.llm import byte_bpe, decontamination, language, quality, secrets, simhash, token_files
 from tallyframe.llm.text import span_list, stored
 from tallyframe.session import checkpoint_root
 
@@ -72,3 +72,10 @@ def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
         documents(spark, data_dir), token_files.new_folder(checkpoint_root(spark)),
         vocabulary("byte_bpe_50k.json"), end_id=END_OF_TEXT)
     return token_files.id_checksums(token_files.read_token_files(spark, files), files.id_type)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, whole or reworded, with the item."""
+    docs = documents(spark, data_dir)
+    index = decontamination.index_benchmark(spark.read.parquet(f"{data_dir}/benchmark.parquet"), docs)
+    return decontamination.find_leaks(docs, index)

@@ -126,7 +126,8 @@ def linked(prints: DataFrame, radius: int) -> DataFrame:
             a, b = near_pairs(keys[order], values[order], radius)
             yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])
 
-    return (prints.select("fingerprint").distinct().mapInArrow(scatter, "part int, prints binary, variants binary")
+    # Dealt out by count, not by size: each value grows to hundreds of variants.
+    return (prints.select("fingerprint").distinct().repartition(parts).mapInArrow(scatter, "part int, prints binary, variants binary")
             .repartitionById(parts, F.col("part")).mapInArrow(link, "a long, b long"))
 
 

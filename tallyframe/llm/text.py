@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -66,3 +68,61 @@ def stored(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_root(df.sparkSession)}/stored-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+# Bytes of words, with capital letters folded: ASCII letters and digits and everything beyond ASCII.
+FOLDED = np.zeros(256, np.uint8)
+for _byte in [*b"0123456789abcdefghijklmnopqrstuvwxyz", *range(0x80, 0x100)]:
+    FOLDED[_byte] = _byte
+FOLDED[ord("A"): ord("Z") + 1] = FOLDED[ord("a"): ord("z") + 1]
+
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+
+
+@dataclass
+class HashedWords:
+    """The words of some texts, end to end: a 64-bit hash, the bytes they take, and how many each text has."""
+
+    hashes: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    per_text: np.ndarray
+
+    @property
+    def firsts(self) -> np.ndarray:
+        """Where each text's words begin, and the end."""
+        return np.concatenate([[0], np.cumsum(self.per_text)])
+
+
+def hashed_words(data: np.ndarray, offsets: np.ndarray) -> HashedWords:
+    """Split UTF-8 texts into folded words and hash each with a polynomial over its bytes."""
+    folded = FOLDED[data]
+    inside = folded > 0
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    text_starts = offsets[:-1][offsets[:-1] < offsets[1:]]
+    begins[text_starts] = inside[text_starts]
+    closes = inside.copy()
+    closes[:-1] &= ~inside[1:] | begins[1:]
+    starts, ends = np.flatnonzero(begins), np.flatnonzero(closes) + 1
+    with np.errstate(over="ignore"):
+        value = (folded.astype(np.uint64) + np.uint64(0x5851F42D)) * np.uint64(0xD6E8FEB86659FD93)
+        value ^= value >> np.uint64(32)
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(value * powers(_BASE, len(data)))])
+        hashes = (sums[ends] - sums[starts]) * powers(_INVERSE, len(data))[starts]
+        hashes = (hashes ^ (hashes >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+        hashes ^= hashes >> np.uint64(32)
+    return HashedWords(hashes, starts, ends, np.diff(np.searchsorted(starts, offsets)))
+
+
+@lru_cache(maxsize=4)
+def _powers(base: int, size: int) -> np.ndarray:
+    out = np.full(size, base, np.uint64)
+    out[0] = 1
+    return np.cumprod(out, dtype=np.uint64)
+
+
+def powers(base: np.uint64, n: int) -> np.ndarray:
+    """base**0 .. base**(n-1), modulo 2**64."""
+    return _powers(int(base), 1 << max(10, int(n).bit_length()))[:n]
