@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import byte_bpe, decontamination, language, quality, secrets, simhash, token_files
+from tallyframe.llm import byte_bpe, decontamination, language, quality, repeats, secrets, simhash, token_files
 from tallyframe.llm.text import span_list, stored
 from tallyframe.session import checkpoint_root
 
@@ -79,3 +79,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir)
     index = decontamination.index_benchmark(spark.read.parquet(f"{data_dir}/benchmark.parquet"), docs)
     return decontamination.find_leaks(docs, index)
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without 50-byte strings that an earlier one holds."""
+    size = lambda s: s["end"] - s["start"]
+    return repeats.remove_repeats(documents(spark, data_dir)).select(
+        "doc_id", "n_bytes", F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + size(s)).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -39,7 +39,7 @@ class TokenFiles:
     shards: tuple[tuple[str, int], ...]
 
 
-def _store(folder: str) -> tuple[fs.FileSystem, str]:
+def store_of(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
 
 
@@ -67,14 +67,14 @@ def write_token_files(docs: DataFrame, folder: str, model_path: str, end_id: int
                *(t["id"] for t in json.loads(text).get("added_tokens") or []), end_id or 0])
     id_type = "<u2" if top < 1 << 16 else "<u4"
     folder = folder.rstrip("/")
-    store, path = _store(folder)
+    store, path = store_of(folder)
     store.create_dir(path, recursive=True)
     rows = documents_of(docs, id_col, text_col)
     shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(model.value)
-        store, path = _store(folder)
+        store, path = store_of(folder)
         name = f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}"
         doc_ids, counts, total = [], [], 0
         with store.open_output_stream(f"{path}/{name}.ids") as out:
@@ -103,7 +103,7 @@ def write_token_files(docs: DataFrame, folder: str, model_path: str, end_id: int
     files = TokenFiles(folder, id_type, tuple((name, int(base)) for (name, _), base in zip(written, bases)))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = _store(folder)
+        store, path = store_of(folder)
         for batch in batches:
             for name, base in zip(batch.column("shard").to_pylist(), batch.column("base").to_pylist()):
                 counts = _mapped(store, f"{path}/{name}.counts", "<u8")
@@ -124,7 +124,7 @@ def read_token_files(spark: SparkSession, files: TokenFiles) -> DataFrame:
     """One row for each document of the files: doc_id, start, and its packed ids as written."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = _store(files.folder)
+        store, path = store_of(files.folder)
         for batch in batches:
             for name in batch.column("shard").to_pylist():
                 ids = _mapped(store, f"{path}/{name}.ids", files.id_type)
