@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import byte_bpe, decontamination, language, quality, repeats, secrets, simhash, token_files
+from tallyframe.llm import byte_bpe, decontamination, language, passages, quality, repeats, secrets, simhash, token_files
 from tallyframe.llm.text import span_list, stored
 from tallyframe.session import checkpoint_root
 
@@ -87,3 +87,8 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats.remove_repeats(documents(spark, data_dir)).select(
         "doc_id", "n_bytes", F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + size(s)).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares, word for word or nearly, with an earlier one."""
+    return passages.shared_passages(documents(spark, data_dir))

@@ -165,22 +165,15 @@ def after_first(first: np.ndarray, second: np.ndarray, rank: np.ndarray) -> np.n
     return out
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """doc_id, n_bytes, kept and removed of every document.
+def write_chunks(docs: DataFrame, uri: str, parts: int, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """Write (doc_id, text) as chunk files in id order: one row (number, name) for each.
 
-    A byte is removed if a string of LENGTH bytes covers it that also starts in a document with a
-    smaller id; `removed` lists the maximal runs (start, end exclusive), `kept` holds the other bytes.
-    Strings never cross documents and are judged on the input. Null and empty texts stay empty; rows
-    that repeat an id never remove each other's text; null ids count as one id below all others.
+    Numbers ascend with the ids; their upper half is the range of ids, of which there are `parts`.
     """
-    spark = docs.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    uri = f"{checkpoint_root(spark)}/repeats-{uuid.uuid4().hex}"
     store, path = store_of(uri)
     store.create_dir(path, recursive=True)
 
-    def write_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder, held, size, number = Folder(uri), [], 0, TaskContext.get().partitionId() << 32
 
         def close() -> pa.RecordBatch:
@@ -199,6 +192,26 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         if held:
             yield close()
 
+    order = F.col("doc_id").asc_nulls_first()
+    return stored(docs.repartitionByRange(parts, order).sortWithinPartitions(order).mapInArrow(write, "number long, name string"))
+
+
+HOME = "cast(shiftright(number, 32) as int)"  # chunks of one range stay in one task
+
+
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                   chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """doc_id, n_bytes, kept and removed of every document.
+
+    A byte is removed if a string of LENGTH bytes covers it that also starts in a document with a
+    smaller id; `removed` lists the maximal runs (start, end exclusive), `kept` holds the other bytes.
+    Strings never cross documents and are judged on the input. Null and empty texts stay empty; rows
+    that repeat an id never remove each other's text; null ids count as one id below all others.
+    """
+    spark = docs.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    uri = f"{checkpoint_root(spark)}/repeats-{uuid.uuid4().hex}"
+
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, name in (n for batch in batches for n in zip(batch.column("number").to_pylist(), batch.column("name").to_pylist())):
             keys = np.unique(sample_keys(Folder(uri).chunk(name), parts)[1])
@@ -326,10 +339,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     [ids[lo: lo + 1000], pa.array(chunk.lengths[lo: lo + 1000], pa.int64()), pa.array(kept, pa.binary()),
                      pa.array(runs, pa.list_(span))], ["doc_id", "n_bytes", "kept", "removed"])
 
-    order = F.col("doc_id").asc_nulls_first()
-    chunks = stored(documents_of(docs, id_col, text_col).repartitionByRange(parts, order).sortWithinPartitions(order)
-                    .mapInArrow(write_chunks, "number long, name string"))
-    home = F.shiftright("number", 32).cast("int")  # chunks of one range stay in one task
+    chunks = write_chunks(documents_of(docs, id_col, text_col), uri, parts, chunk_bytes)
+    home = F.expr(HOME)
     reply = "part int, name string, number long, bits binary"
     shared = (chunks.repartitionById(parts, home).mapInArrow(sample, reply)
               .repartitionById(parts, F.col("part")).mapInArrow(mark_shared, reply))
