@@ -30,7 +30,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 CUT = re.compile("\x20(?=[^\\s\x1c-\x1f\x85\\u180e\\u200b\\u2060\\ufeff])")
 SPACE_RUN = re.compile("\x20[\\s\x1c-\x1f\x85\\u180e\\u200b\\u2060\\ufeff]")
 JOINED = 50
-KEPT_WORDS = 1 << 20  # distinct words a worker remembers before it starts afresh
+KEPT_WORDS = 3 << 20  # distinct words a worker remembers before it starts afresh
+TOGETHER = 4 << 20    # bytes of text encoded at once
 
 
 def byte_characters() -> list[str]:
@@ -86,45 +87,53 @@ class Codec:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
+        """Empty the store: sorted 64-bit hashes of words, and for each where its ids lie."""
+        self.known = np.zeros(0, np.int64)
+        self.starts = np.zeros(0, np.int64)
+        self.lengths = np.zeros(0, np.int32)
         self.ids = np.zeros(1 << 20, np.uint32)
-        self.starts = np.zeros(KEPT_WORDS, np.int64)
-        self.lengths = np.zeros(KEPT_WORDS, np.int32)
         self.used = 0
 
-    def _number(self, words: np.ndarray) -> np.ndarray:
-        """The number of each distinct word in the store; new words are encoded and added."""
+    def _place(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of each distinct word lie in the store, and how many; new words are encoded and added."""
         if len(self.known) + len(words) > KEPT_WORDS:
             self._forget()
-        numbers = np.fromiter((self.known.get(w, -1) for w in words), np.int64, len(words))
-        missing = np.flatnonzero(numbers < 0)
-        if len(missing):
-            # Words that begin with their space stay apart when joined, so a few dozen share one call.
-            new = words[missing].tolist()
-            apart = np.fromiter((w[:1] == " " and not SPACE_RUN.match(w) for w in new), bool, len(new))
-            missing = np.concatenate([missing[apart], missing[~apart]])
-            new = words[missing].tolist()
-            joinable = int(apart.sum())
-            runs = ["".join(new[i: min(i + JOINED, joinable)]) for i in range(0, joinable, JOINED)] + new[joinable:]
-            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(runs, add_special_tokens=False)]
-            ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
-            word_ends = np.cumsum(np.fromiter((len(w.encode()) for w in new), np.int64, len(new)))
-            token_ends = np.cumsum(self.piece_starts[ids.astype(np.int64) + 1] - self.piece_starts[ids])
-            ends = np.searchsorted(token_ends, word_ends, "right")
-            first, starts = len(self.known), np.concatenate([[0], ends[:-1]])
-            while self.used + len(ids) > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-            while first + len(new) > len(self.starts):
-                self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
-                self.lengths = np.concatenate([self.lengths, np.zeros_like(self.lengths)])
-            self.ids[self.used: self.used + len(ids)] = ids
-            self.starts[first: first + len(new)] = self.used + starts
-            self.lengths[first: first + len(new)] = ends - starts
-            self.used += len(ids)
-            added = np.arange(first, first + len(new))
-            self.known.update(zip(new, added.tolist()))
-            numbers[missing] = added
-        return numbers
+        hashes = np.fromiter(map(hash, words), np.int64, len(words))
+        order = np.argsort(hashes)
+        at = np.searchsorted(self.known, hashes[order])
+        hit = np.zeros(len(words), bool)
+        if len(self.known):
+            hit = self.known[np.minimum(at, len(self.known) - 1)] == hashes[order]
+        if not hit.all():
+            missing = order[~hit]
+            starts, lengths = self._encode_new(words[missing])
+            self.known = np.insert(self.known, at[~hit], hashes[missing])
+            self.starts = np.insert(self.starts, at[~hit], starts)
+            self.lengths = np.insert(self.lengths, at[~hit], lengths)
+            at = np.searchsorted(self.known, hashes[order])
+        back = np.empty(len(words), np.int64)
+        back[order] = at
+        return self.starts[back], self.lengths[back]
+
+    def _encode_new(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        # Words that begin with their space stay apart when joined, so a few dozen share one call.
+        apart = np.fromiter((w[:1] == " " and not SPACE_RUN.match(w) for w in words), bool, len(words))
+        order = np.concatenate([np.flatnonzero(apart), np.flatnonzero(~apart)])
+        new, joinable = words[order].tolist(), int(apart.sum())
+        runs = ["".join(new[i: min(i + JOINED, joinable)]) for i in range(0, joinable, JOINED)] + new[joinable:]
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(runs, add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
+        word_ends = np.cumsum(np.fromiter((len(w.encode()) for w in new), np.int64, len(new)))
+        token_ends = np.cumsum(self.piece_starts[ids.astype(np.int64) + 1] - self.piece_starts[ids])
+        ends = np.searchsorted(token_ends, word_ends, "right")
+        if self.used + len(ids) > len(self.ids):
+            self.ids = np.concatenate([self.ids[:self.used], np.zeros(self.used // 2 + 2 * len(ids), np.uint32)])
+        self.ids[self.used: self.used + len(ids)] = ids
+        starts, lengths = np.empty(len(new), np.int64), np.empty(len(new), np.int32)
+        starts[order] = self.used + np.concatenate([[0], ends[:-1]])
+        lengths[order] = np.diff(ends, prepend=0)
+        self.used += len(ids)
+        return starts, lengths
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts in them."""
@@ -142,10 +151,9 @@ class Codec:
         if not words:
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
         codes, distinct = pd.factorize(np.array(words, dtype=object))
-        numbers = self._number(distinct)[codes]
-        lengths = self.lengths[numbers].astype(np.int64)
-        ends = np.cumsum(lengths)
-        ids = self.ids[np.repeat(self.starts[numbers] - (ends - lengths), lengths) + np.arange(ends[-1])]
+        starts, lengths = (values[codes] for values in self._place(distinct))
+        ends = np.cumsum(lengths, dtype=np.int64)
+        ids = self.ids[np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1])]
         return ids, np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
 
     def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -188,7 +196,7 @@ def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(model.value)
-        for batch in bounded(batches, "text"):
+        for batch in bounded(batches, "text", TOGETHER):
             texts = texts_of(batch, "text")
             ids, at = own.encode(texts)
             columns = [batch.column("doc_id"), pa.array([ids[a:b].astype("<u4").tobytes() for a, b in zip(at, at[1:])], pa.binary())]

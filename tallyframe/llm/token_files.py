@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm.byte_bpe import codec, model_text
+from tallyframe.llm.byte_bpe import TOGETHER, codec, model_text
 from tallyframe.llm.text import bounded, documents_of, texts_of
 
 
@@ -78,7 +78,7 @@ def write_token_files(docs: DataFrame, folder: str, model_path: str, end_id: int
         name = f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}"
         doc_ids, counts, total = [], [], 0
         with store.open_output_stream(f"{path}/{name}.ids") as out:
-            for batch in bounded(batches, "text"):
+            for batch in bounded(batches, "text", TOGETHER):
                 ids, at = own.encode(texts_of(batch, "text"))
                 if end_id is not None:
                     ids = np.insert(ids, at[1:], end_id)
