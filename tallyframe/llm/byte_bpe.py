@@ -30,8 +30,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 CUT = re.compile("\x20(?=[^\\s\x1c-\x1f\x85\\u180e\\u200b\\u2060\\ufeff])")
 SPACE_RUN = re.compile("\x20[\\s\x1c-\x1f\x85\\u180e\\u200b\\u2060\\ufeff]")
 JOINED = 50
-KEPT_WORDS = 3 << 20  # distinct words a worker remembers before it starts afresh
-TOGETHER = 4 << 20    # bytes of text encoded at once
+KEPT_WORDS = 2 << 20  # distinct words a worker remembers before it starts afresh
+TOGETHER = 1 << 20    # bytes of text encoded at once
 
 
 def byte_characters() -> list[str]:
