@@ -19,6 +19,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType, StructType
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from tallyframe.llm.text import bounded, documents_of, texts_of
@@ -70,20 +71,35 @@ def words_of(text: str) -> list[str]:
     return marked.split("\0")
 
 
-class Codec:
-    """Encodes batches of texts, remembering the words it has met, and decodes ids to bytes."""
+class Pieces:
+    """The bytes of every token of a vocabulary, end to end."""
 
     def __init__(self, model: str):
-        self.tokenizer = Tokenizer.from_str(model)
-        self.tokenizer.encode_special_tokens = True
+        parsed = json.loads(model)
         values = {c: b for b, c in enumerate(byte_characters())}
-        special = {t["content"] for t in json.loads(model).get("added_tokens") or []}
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        special = {t["content"]: t["id"] for t in parsed.get("added_tokens") or []}
+        vocabulary = parsed["model"]["vocab"] | special
         pieces = [b""] * (max(vocabulary.values(), default=-1) + 1)
         for token, i in vocabulary.items():
             pieces[i] = token.encode() if token in special else bytes(values[c] for c in token)
-        self.piece_starts = np.concatenate([[0], np.cumsum([len(p) for p in pieces], dtype=np.int64)])
-        self.piece_bytes = np.frombuffer(b"".join(pieces), np.uint8)
+        self.starts = np.concatenate([[0], np.cumsum([len(p) for p in pieces], dtype=np.int64)])
+        self.data = np.frombuffer(b"".join(pieces), np.uint8)
+
+    def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of the ids end to end, and the byte offset after each id."""
+        lengths = self.starts[ids.astype(np.int64) + 1] - self.starts[ids]
+        ends = np.cumsum(lengths)
+        total = int(ends[-1]) if len(ends) else 0
+        return self.data[np.repeat(self.starts[ids] - (ends - lengths), lengths) + np.arange(total)], ends
+
+
+class Codec:
+    """Encodes batches of texts, remembering the words it has met."""
+
+    def __init__(self, model: str):
+        self.tokenizer = Tokenizer.from_str(model)
+        self.tokenizer.encode_special_tokens = True
+        self.pieces = Pieces(model)
         self._forget()
 
     def _forget(self) -> None:
@@ -124,7 +140,7 @@ class Codec:
         encoded = [e.ids for e in self.tokenizer.encode_batch_fast(runs, add_special_tokens=False)]
         ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
         word_ends = np.cumsum(np.fromiter((len(w.encode()) for w in new), np.int64, len(new)))
-        token_ends = np.cumsum(self.piece_starts[ids.astype(np.int64) + 1] - self.piece_starts[ids])
+        token_ends = np.cumsum(self.pieces.starts[ids.astype(np.int64) + 1] - self.pieces.starts[ids])
         ends = np.searchsorted(token_ends, word_ends, "right")
         if self.used + len(ids) > len(self.ids):
             self.ids = np.concatenate([self.ids[:self.used], np.zeros(self.used // 2 + 2 * len(ids), np.uint32)])
@@ -156,13 +172,6 @@ class Codec:
         ids = self.ids[np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1])]
         return ids, np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
 
-    def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes of the ids end to end, and the byte offset after each id."""
-        lengths = self.piece_starts[ids.astype(np.int64) + 1] - self.piece_starts[ids]
-        ends = np.cumsum(lengths)
-        total = int(ends[-1]) if len(ends) else 0
-        return self.piece_bytes[np.repeat(self.piece_starts[ids] - (ends - lengths), lengths) + np.arange(total)], ends
-
 
 def character_offsets(text: bytes | np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The characters (start, end exclusive) that each token touches, from its end in bytes.
@@ -202,7 +211,7 @@ def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
             columns = [batch.column("doc_id"), pa.array([ids[a:b].astype("<u4").tobytes() for a, b in zip(at, at[1:])], pa.binary())]
             names = ["doc_id", "ids"]
             if with_offsets:
-                spans = [character_offsets(t.encode(), own.decode(ids[a:b])[1]) for t, a, b in zip(texts, at, at[1:])]
+                spans = [character_offsets(t.encode(), own.pieces.decode(ids[a:b])[1]) for t, a, b in zip(texts, at, at[1:])]
                 columns += [pa.array([s[k] for s in spans], pa.list_(pa.int64())) for k in (0, 1)]
                 names += ["char_starts", "char_ends"]
             yield pa.RecordBatch.from_arrays(columns, names)
@@ -213,16 +222,13 @@ def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
 
 def decode_ids(encoded: DataFrame, model_path: str) -> DataFrame:
     """Every column of `encoded` and `decoded`, the exact bytes that its packed `ids` stand for."""
-    from pyspark.sql.types import BinaryType, StructType
-
-    model = encoded.sparkSession.sparkContext.broadcast(model_text(model_path))
+    pieces = encoded.sparkSession.sparkContext.broadcast(Pieces(model_text(model_path)))
     schema = StructType([f for f in encoded.schema if f.name != "decoded"]).add("decoded", BinaryType())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(model.value)
         for batch in bounded(batches, "ids"):
             packed = [p or b"" for p in batch.column("ids").to_pylist()]
-            data, ends = own.decode(np.frombuffer(b"".join(packed), "<u4"))
+            data, ends = pieces.value.decode(np.frombuffer(b"".join(packed), "<u4"))
             at = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum([len(p) // 4 for p in packed])]).astype(np.int64)]
             kept = [n for n in batch.schema.names if n != "decoded"]
             yield pa.RecordBatch.from_arrays(

@@ -71,7 +71,8 @@ def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
     files = token_files.write_token_files(
         documents(spark, data_dir), token_files.new_folder(checkpoint_root(spark)),
         vocabulary("byte_bpe_50k.json"), end_id=END_OF_TEXT)
-    return token_files.id_checksums(token_files.read_token_files(spark, files), files.id_type)
+    return token_files.read_token_files(spark, files).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import json
 import uuid
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -121,7 +120,7 @@ def _shard_rows(spark: SparkSession, files: TokenFiles) -> DataFrame:
 
 
 def read_token_files(spark: SparkSession, files: TokenFiles) -> DataFrame:
-    """One row for each document of the files: doc_id, start, and its packed ids as written."""
+    """One row for each document of the files: doc_id, start, and its ids as packed unsigned 32-bit integers."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = store_of(files.folder)
@@ -135,25 +134,12 @@ def read_token_files(spark: SparkSession, files: TokenFiles) -> DataFrame:
                     own = np.array(doc_ids[lo: lo + 1000])
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(own, mask=own == np.iinfo(np.int64).min), pa.array(at[:-1]),
-                         pa.array([ids[a:b].tobytes() for a, b in zip(at - offsets[0], at[1:] - offsets[0])], pa.binary())],
+                         pa.array([ids[a:b].astype("<u4").tobytes() for a, b in zip(at - offsets[0], at[1:] - offsets[0])], pa.binary())],
                         ["doc_id", "start", "ids"])
 
     return _shard_rows(spark, files).mapInArrow(read, "doc_id long, start long, ids binary")
 
 
-def id_checksums(documents: DataFrame, id_type: str) -> DataFrame:
-    """doc_id, start, the number of ids and the CRC-32 of the ids as unsigned 32-bit integers."""
-
-    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [np.frombuffer(p, id_type).astype("<u4") for p in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("start"), pa.array([len(i) for i in ids], pa.int64()),
-                 pa.array([zlib.crc32(i) for i in ids], pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
-
-    return documents.mapInArrow(sums, "doc_id long, start long, n_tokens long, ids_crc32 long")
-
-
 def new_folder(parent: str) -> str:
     """A folder name under `parent` that no other run uses."""
     return f"{parent}/tokens-{uuid.uuid4().hex}"

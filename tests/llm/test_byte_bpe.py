@@ -41,7 +41,7 @@ def test_offsets_name_every_character_a_token_touches(ranks_path, spark):
     docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
     row = byte_bpe.encode_texts(docs, ranks_path, with_offsets=True).first()
     codec = byte_bpe.Codec(byte_bpe.model_text(ranks_path))
-    data, ends = codec.decode(np.frombuffer(row.ids, "<u4"))
+    data, ends = codec.pieces.decode(np.frombuffer(row.ids, "<u4"))
     owner = [i for i, c in enumerate(text) for _ in c.encode()]
     for a, b, start, end in zip([0, *ends], ends, row.char_starts, row.char_ends):
         assert (start, end) == (owner[a], owner[b - 1] + 1)
