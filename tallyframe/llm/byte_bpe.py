@@ -187,17 +187,18 @@ def character_offsets(text: bytes | np.ndarray, ends: np.ndarray) -> tuple[np.nd
     return begun[starts] - inside, begun[ends]
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def codec(model: str) -> Codec:
     """One codec for each model in a worker process."""
     return Codec(model)
 
 
 def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text",
-                 with_offsets: bool = False) -> DataFrame:
+                 with_offsets: bool = False, with_decoded: bool = False) -> DataFrame:
     """doc_id and ids (unsigned 32-bit little-endian, packed) of every text, without special tokens.
 
-    with_offsets adds char_starts and char_ends, the characters each token touches. A null or empty
+    with_offsets adds char_starts and char_ends, the characters each token touches; with_decoded adds
+    `decoded`, what decode_ids would return, without a second pass through Python. A null or empty
     text has no ids; repeated rows give repeated results; an empty table gives none.
     """
     spark = docs.sparkSession
@@ -214,9 +215,15 @@ def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
                 spans = [character_offsets(t.encode(), own.pieces.decode(ids[a:b])[1]) for t, a, b in zip(texts, at, at[1:])]
                 columns += [pa.array([s[k] for s in spans], pa.list_(pa.int64())) for k in (0, 1)]
                 names += ["char_starts", "char_ends"]
+            if with_decoded:
+                data, ends = own.pieces.decode(ids)
+                ends = np.concatenate([[0], ends])[at]
+                columns.append(pa.array([data[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary()))
+                names.append("decoded")
             yield pa.RecordBatch.from_arrays(columns, names)
 
     extra = ", char_starts array<long>, char_ends array<long>" if with_offsets else ""
+    extra += ", decoded binary" if with_decoded else ""
     return documents_of(docs, id_col, text_col).mapInArrow(run, f"doc_id long, ids binary{extra}")
 
 

@@ -57,7 +57,7 @@ def word_weights(docs: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, total = np.zeros(BINS, np.int64), 0
-        for batch in bounded(batches, "text", 4 << 20):
+        for batch in bounded(batches, "text", 1 << 20):
             words = hashed_words(*joined_bytes(batch, "text"))
             seen = np.zeros((64, BINS), bool)
             first = words.firsts
@@ -242,7 +242,7 @@ def find_leaks(docs: DataFrame, index: BenchmarkIndex, id_col: str = "doc_id", t
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
-        for batch in bounded(batches, "text", 4 << 20):
+        for batch in bounded(batches, "text", 1 << 20):
             data, offsets = joined_bytes(batch, "text")
             words = hashed_words(data, offsets)
             ids = batch.column("doc_id").to_pylist()
@@ -261,7 +261,7 @@ def drop_leaks(docs: DataFrame, index: BenchmarkIndex, text_col: str = "text") -
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, text_col, 4 << 20):
+        for batch in bounded(batches, text_col, 1 << 20):
             mask = np.ones(batch.num_rows, bool)
             mask[list(leaks_in(hashed_words(*joined_bytes(batch, text_col)), shared.value))] = False
             yield batch.filter(pa.array(mask))

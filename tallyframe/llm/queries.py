@@ -54,8 +54,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of every document under the multilingual vocabulary, and what they decode to."""
     model = vocabulary("byte_bpe_multi_50k.tiktoken")
-    encoded = byte_bpe.encode_texts(documents(spark, data_dir), model)
-    return byte_bpe.decode_ids(encoded, model).select(
+    return byte_bpe.encode_texts(documents(spark, data_dir), model, with_decoded=True).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -116,6 +116,9 @@ def hashed_words(data: np.ndarray, offsets: np.ndarray) -> HashedWords:
     return HashedWords(hashes, starts, ends, np.diff(np.searchsorted(starts, offsets)))
 
 
+POWERS = 1 << 18
+
+
 @lru_cache(maxsize=4)
 def _powers(base: int, size: int) -> np.ndarray:
     out = np.full(size, base, np.uint64)
@@ -125,4 +128,4 @@ def _powers(base: int, size: int) -> np.ndarray:
 
 def powers(base: np.uint64, n: int) -> np.ndarray:
     """base**0 .. base**(n-1), modulo 2**64."""
-    return _powers(int(base), 1 << max(10, int(n).bit_length()))[:n]
+    return _powers(int(base), -(-max(int(n), 1) // POWERS) * POWERS)[:n]

@@ -24,6 +24,8 @@ def test_ids_equal_those_of_the_rank_library_and_decode_back(ranks_path, odd_doc
     for row in rows:
         assert np.frombuffer(row.ids, "<u4").tolist() == library.encode_ordinary(texts[row.doc_id])
         assert bytes(row.decoded) == texts[row.doc_id].encode()
+    at_once = byte_bpe.encode_texts(odd_docs, ranks_path, with_decoded=True)
+    assert sorted(at_once.collect(), key=str) == sorted(rows, key=str)
     assert byte_bpe.encode_texts(no_docs, ranks_path).count() == 0
 
 
