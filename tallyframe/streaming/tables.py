@@ -35,7 +35,10 @@ def write_changes(changes: DataFrame, table_dir: str, batch_id: int) -> None:
 
 
 def _listing(spark: SparkSession, table_dir: str) -> tuple[list[int], list[int]]:
-    """Batch ids with change sets, and batch ids of complete snapshots."""
+    """Batch ids of complete change sets and of complete snapshots.
+
+    A folder without its success marker is what a failed batch left; the replayed batch replaces it.
+    """
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(table_dir)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -43,11 +46,9 @@ def _listing(spark: SparkSession, table_dir: str) -> tuple[list[int], list[int]]
         return [], []
     batches, snaps = [], []
     for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if name.startswith("batch="):
-            batches.append(int(name.split("=", 1)[1]))
-        elif name.startswith("snapshot=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            snaps.append(int(name.split("=", 1)[1]))
+        kind, _, number = st.getPath().getName().partition("=")
+        if kind in ("batch", "snapshot") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            (batches if kind == "batch" else snaps).append(int(number))
     return sorted(batches), sorted(snaps)
 
 
