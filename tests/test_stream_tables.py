@@ -2,11 +2,11 @@
 
 import os
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tallyframe.streaming import tables
 
-SCHEMA = StructType.fromDDL("caller string, minutes long")
+SCHEMA = StructType([StructField("caller", StringType()), StructField("minutes", LongType())])
 
 
 def test_compaction_ignores_an_unfinished_batch_and_keeps_its_replay(spark, scratch):
