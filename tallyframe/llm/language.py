@@ -29,8 +29,8 @@ SWITCH_PENALTY = 12.0
 WRONG_SCRIPT = -50.0
 MIN_SCRIPT_SHARE = 0.001
 
-PORTION = 2 << 20    # characters scored at once
-TOGETHER = 24 << 20  # bytes of text that one Viterbi pass takes
+PORTION = 1 << 20    # characters scored at once
+TOGETHER = 12 << 20  # bytes of text that one Viterbi pass takes
 
 # First code points of the stretches that belong to one script, and the script from there on.
 SCRIPTS = [
@@ -121,7 +121,7 @@ def train_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(BINS + len(SCRIPT_NAMES), np.int64))
-        for batch in bounded(batches, "text", 2 << 20):
+        for batch in bounded(batches, "text", PORTION):
             langs = np.array(batch.column("lang").to_pylist(), dtype=object)
             texts = np.array(texts_of(batch, "text"), dtype=object)
             for lang in set(langs):
