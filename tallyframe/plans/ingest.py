@@ -53,6 +53,24 @@ def write_typed_tables(tables: dict[str, DataFrame], out_dir: str, mode: str = "
     write_table(R.rejected_lines(tables), f"{root}/rejected_lines", mode)
 
 
+def read_typed_tables(spark: SparkSession, out_dir: str, sources: list[str]) -> DataFrame:
+    """All rows of the tables that :func:`write_typed_tables` wrote, in one wide table.
+
+    Each row names its table and source and is null in columns its table lacks; the text values of
+    food rows stand in ``text_value``; ``position`` is 0 where a line gives only one row.
+    """
+    root = out_dir.rstrip("/")
+    out = spark.read.parquet(f"{root}/rejected_lines").withColumn("table_name", F.lit("rejected_lines"))
+    for source in sources:
+        name, _ = TYPED_READERS[source]
+        rows = spark.read.parquet(f"{root}/{name}").withColumns({"table_name": F.lit(name), "source": F.lit(source)})
+        out = out.unionByName(rows.withColumnRenamed("value", "text_value") if name == "food_tagged_rows" else rows,
+                              allowMissingColumns=True)
+    columns = ["table_name", "source", "line_id", "position", "txn_id", "item", "items", "label", "value", "file_name", "caller", "callee",
+               "start_ts", "end_ts", "flag", "landed_at", "tag", "key", "text_value", "line", "reason"]
+    return out.withColumn("position", F.coalesce("position", F.lit(0))).select(*columns)
+
+
 CALL_ROW_DDL = ("line_id bigint, caller string, callee string, start_ts timestamp_ntz, "
                 "end_ts timestamp_ntz, flag string")
 CALL_COLUMNS = ["line_id", "caller", "callee", "start_ts", "end_ts", "flag"]

@@ -25,6 +25,7 @@ from tallyframe.operators import points as P
 from tallyframe.operators import sketches as K
 from tallyframe.operators import stats as S
 from tallyframe.operators import transactions as T
+from tallyframe.plans.ingest import read_typed_tables, write_typed_tables
 from tallyframe.session import checkpoint_root
 from tallyframe.sources import readers as R
 from tallyframe.sources.lines import load_line_table
@@ -102,6 +103,13 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.rejected_lines({name: lines(spark, data_dir, name) for name in LANDING_TABLES})
 
 
+def typed_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all typed tables and the quarantine under the checkpoint folder; their rows as read back."""
+    target = f"{checkpoint_root(spark)}/typed-{uuid.uuid4().hex}"
+    write_typed_tables({name: lines(spark, data_dir, name) for name in LANDING_TABLES}, target)
+    return read_typed_tables(spark, target, list(LANDING_TABLES))
+
+
 # --- transactions -------------------------------------------------------------------
 
 def txn_item_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

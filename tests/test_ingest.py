@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tallyframe.operators.joins import split_tagged
+from tallyframe.plans import landing
 from tallyframe.plans.ingest import write_typed_tables
 from tests.conftest import make_lines
 
@@ -21,6 +22,18 @@ def test_typed_tables_and_quarantine(spark, scratch):
     assert rej == [("order_item_lines", 2), ("pixel_lines", 1), ("point_lines", 2)]
 
 
+def test_all_typed_tables_read_back_as_written(spark, sf0001):
+    loaded = landing.typed_table_load(spark, sf0001).cache()
+    for name in ("order_item_rows", "basket_rows", "group_value_rows", "point_rows", "pixel_cells", "call_records",
+                 "food_tagged_rows", "rejected_lines"):
+        rows = getattr(landing, name)(spark, sf0001)
+        own = loaded.where(f"table_name = '{name}'")
+        own = own.drop("value").withColumnRenamed("text_value", "value") if name == "food_tagged_rows" else own
+        own = own.select(*rows.columns)
+        assert own.count() == rows.count() > 0
+        assert own.exceptAll(rows).isEmpty()
+
+
 def test_split_tagged_is_exact(spark):
     rows = spark.createDataFrame([(1, "FoodPrice", "A", "1"), (2, "foodprice", "A", "2"), (3, "FoodQuantity", "A", "3")],
                                  "line_id bigint, tag string, key string, value string")
