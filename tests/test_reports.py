@@ -61,12 +61,12 @@ def test_histogram_and_caller_reports(spark, scratch):
     assert report_lines(f"{scratch}/hist") == ["0\t0", "1\t2", "2\t0", "3\t1", "4\t0", "5\t1"]
     # Made-up phone numbers and calls, for the test only.
     calls = write_files(f"{scratch}/cdr", {"c.txt": (
-        "9665128505|1|2023-01-16 08:00:00|2023-01-16 08:50:59|1\n"
-        "9665128505|1|2023-01-16 09:00:00|2023-01-16 09:11:00|1\n"
-        "5001002003|1|2023-01-16 08:00:00|2023-01-16 09:00:00|1\n"
-        "5001002003|1|2023-01-16 10:00:00|2023-01-16 11:00:00|0\n")})
+        "7310042211|1|2023-01-16 08:00:00|2023-01-16 08:50:59|1\n"
+        "7310042211|1|2023-01-16 09:00:00|2023-01-16 09:11:00|1\n"
+        "2040608101|1|2023-01-16 08:00:00|2023-01-16 09:00:00|1\n"
+        "2040608101|1|2023-01-16 10:00:00|2023-01-16 11:00:00|0\n")})
     RP.heavy_std_callers_report(spark, calls, f"{scratch}/heavy")
-    assert report_lines(f"{scratch}/heavy") == ["9665128505\t61"]
+    assert report_lines(f"{scratch}/heavy") == ["7310042211\t61"]
 
 
 def test_join_reports(spark, scratch):
@@ -86,12 +86,12 @@ def test_join_reports(spark, scratch):
 
 
 def test_itemset_report_round_trip_and_overwrite(spark, scratch):
-    src = write_files(f"{scratch}/baskets", {"b.txt": "t1\thotdogs chips coke\nt2\tchips coke\n\nt3\tchips\n"})
+    src = write_files(f"{scratch}/baskets", {"b.txt": "t1\trye figs nuts\nt2\tfigs nuts\n\nt3\tfigs\n"})
     out = f"{scratch}/items"
     RP.frequent_itemsets_report(spark, src, out, 0.5)
     lines = report_lines(out)
     assert lines == sorted(lines)
-    assert lines == ["chips\t3", "chips coke\t2", "coke\t2"]
+    assert lines == ["figs\t3", "figs nuts\t2", "nuts\t2"]
     with pytest.raises(Exception):
         RP.frequent_itemsets_report(spark, src, out, 0.5)
     RP.frequent_itemsets_report(spark, src, out, 0.3, overwrite=True)
