@@ -96,7 +96,7 @@ def test_itemset_report_round_trip_and_overwrite(spark, scratch):
         RP.frequent_itemsets_report(spark, src, out, 0.5)
     RP.frequent_itemsets_report(spark, src, out, 0.3, overwrite=True)
     back = sorted((tuple(r["items"]), r["freq"]) for r in RP.reload_itemsets(spark, out).collect())
-    assert (("chips", "coke", "hotdogs"), 1) in back
+    assert (("figs", "nuts", "rye"), 1) in back
     with pytest.raises(ValueError):
         RP.frequent_itemsets_report(spark, src, f"{scratch}/bad", 1.2)
     empty = write_files(f"{scratch}/none", {"e.txt": "\n\n"})
