@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import json
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -97,6 +98,8 @@ class Codec:
     """Encodes batches of texts, remembering the words it has met."""
 
     def __init__(self, model: str):
+        # A task has one core; a thread for each of the machine's would only take memory from other tasks.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True
         self.pieces = Pieces(model)
