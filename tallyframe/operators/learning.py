@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators import itemsets as I
@@ -33,31 +33,40 @@ def call_features(calls: DataFrame) -> DataFrame:
     )
 
 
-def std_flag_classifier(calls: DataFrame, model_path: str, holdout_digit: int = 0) -> DataFrame:
-    """``line_id, flag, predicted`` for held-out calls (line_id mod 10 == ``holdout_digit``).
+def _held_out(digit: int) -> Column:
+    return F.pmod(F.col("line_id"), F.lit(10)) == digit
+
 
-    Calls with flag '0' or '1' are used; a depth-5 decision tree (as
-    accurate here as boosted trees, at a fraction of the fitting passes)
-    learns from the other calls only, is saved to ``model_path`` and reloaded for scoring, so
-    scoring can run later without refitting.
+def fit_flag_model(calls: DataFrame, model_path: str, holdout_digit: int = 0) -> None:
+    """Learn the long-distance flag and save the model to the new folder ``model_path``.
+
+    A depth-5 decision tree learns from calls with flag '0' or '1' whose
+    line_id mod 10 is not ``holdout_digit``. Fails when the folder exists.
     """
-    labelled = call_features(calls.where(F.col("flag").isin("0", "1"))).withColumn(
-        "label", F.col("flag").cast("double"))
-    held = F.pmod(F.col("line_id"), F.lit(10)) == holdout_digit
+    labelled = calls.where(F.col("flag").isin("0", "1") & ~_held_out(holdout_digit))
     # Tree fitting passes over the training rows once per level: parse them once.
-    train = labelled.where(~held).select("line_id", "label", *_FLAG_FEATURES).persist()
+    train = call_features(labelled).select(F.col("flag").cast("double").alias("label"), *_FLAG_FEATURES).persist()
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=_FLAG_FEATURES, outputCol="features", handleInvalid="keep"),
         DecisionTreeClassifier(labelCol="label", featuresCol="features", maxDepth=5, seed=7),
     ])
-    pipeline.fit(train).write().overwrite().save(model_path)
+    pipeline.fit(train).save(model_path)
     train.unpersist()
-    model = PipelineModel.load(model_path)
-    scored = model.transform(labelled.where(held))
+
+
+def score_flags(calls: DataFrame, model_path: str) -> DataFrame:
+    """``line_id, flag, predicted`` for every call, from the saved model alone; the flag is not an input."""
+    scored = PipelineModel.load(model_path).transform(call_features(calls))
     return scored.select("line_id", "flag",
                          F.when(F.col("prediction") >= 0.5, F.lit("1")).otherwise(F.lit("0")).alias("predicted"))
 
 
+def std_flag_classifier(calls: DataFrame, model_path: str, holdout_digit: int = 0) -> DataFrame:
+    """Fit and save the flag model, then score the held-out calls with flag '0' or '1'."""
+    fit_flag_model(calls, model_path, holdout_digit)
+    return score_flags(calls.where(F.col("flag").isin("0", "1") & _held_out(holdout_digit)), model_path)
+
+
 def basket_item_recommender(baskets: DataFrame, min_support: float, top_n: int = 3) -> DataFrame:
     """``line_id, txn_id, item, score, rank``: items a basket is likely missing.
 

@@ -78,49 +78,68 @@ def distance_counts(points: DataFrame, query: int) -> DataFrame:
     return point_distances(points, query).groupBy("distance").agg(F.count(F.lit(1)).alias("n_points"))
 
 
-def kmeans_converged(spark: SparkSession, points: DataFrame, state_dir: str,
-                     centers: Sequence[float] = DEFAULT_CENTERS, max_rounds: int = 100) -> DataFrame:
-    """Run 1-D k-means until no center moves: ``center, n_points, rounds``.
+ROUND_COLUMNS = "start_center double, center double, n_points bigint, stable boolean"
+
+
+def run_kmeans(spark: SparkSession, points: DataFrame, state_dir: str,
+               centers: Sequence[float] = DEFAULT_CENTERS, max_rounds: int = 100) -> int:
+    """Run 1-D k-means until no center moves or ``max_rounds`` are done; returns the last round's number.
 
     Each round assigns points to the nearest center (ties to the smaller),
     moves every center to its points' mean and removes centers without
-    points. The centers after every finished round are written to
-    ``state_dir/round=<r>``; a rerun with the same ``state_dir`` resumes from
-    the last finished round. Only the few centers travel to the driver.
+    points. Every finished round is written to ``state_dir/round=<r>``, and a
+    call with the same ``state_dir`` goes on after the last finished one.
+    Points are counted per value first, so a round reads each distinct value
+    once; only the few centers travel to the driver.
     """
-    centers = sorted(float(c) for c in centers)
-    start = 0
+    current = [(float(c), float(c)) for c in sorted(set(centers))]
     done = _finished_rounds(spark, state_dir)
+    r = done[-1] if done else 0
     if done:
-        start = done[-1]
-        last = spark.read.parquet(_round_path(state_dir, start)).collect()
-        centers = sorted(r["center"] for r in last)
-        stable = last[0]["stable"] if last else True
-        if stable or start >= max_rounds or not centers:
-            return _final(spark, last)
-    # Every round reads the same values: keep them in memory (recomputed from
-    # the source if an executor holding them is lost).
-    pts = points.select(F.col("value").cast("double").alias("value")).persist()
-    r = start
-    while r < max_rounds and centers:
-        assign = nearest_center("value", centers)
-        stats = pts.groupBy(assign.alias("old")).agg(F.avg("value").alias("center"), F.count(F.lit(1)).alias("n_points"))
+        last = spark.read.schema(ROUND_COLUMNS).parquet(_round_path(state_dir, r)).collect()
+        current = sorted(((x["start_center"], x["center"]) for x in last), key=lambda c: c[1])
+        if not current or last[0]["stable"]:
+            return r
+    if r >= max_rounds:
+        return r
+    # Recomputed from the source if an executor holding them is lost.
+    counts = points.groupBy("value").agg(F.count(F.lit(1)).alias("n")).persist()
+    total = F.sum(F.col("value").cast("decimal(20,0)") * F.col("n")).cast("double")
+    while r < max_rounds and current:
+        origin = {}
+        for start, center in current:
+            origin.setdefault(center, start)
+        stats = counts.groupBy(nearest_center("value", [c for _, c in current]).alias("old")).agg(
+            (total / F.sum("n")).alias("center"), F.sum("n").alias("n_points"))
         rows = sorted(stats.collect(), key=lambda x: x["old"])
-        new_centers = [x["center"] for x in rows]
+        moved = [(origin[x["old"]], x["center"]) for x in rows]
+        stable = moved == current
         r += 1
-        stable = new_centers == centers
-        out = spark.createDataFrame(
-            [(x["center"], x["n_points"], r, stable) for x in rows],
-            "center double, n_points bigint, rounds int, stable boolean",
-        )
-        out.write.mode("overwrite").parquet(_round_path(state_dir, r))
-        centers = new_centers
+        spark.createDataFrame(
+            [(start, center, x["n_points"], stable) for (start, center), x in zip(moved, rows)], ROUND_COLUMNS,
+        ).coalesce(1).write.mode("overwrite").parquet(_round_path(state_dir, r))
+        current = moved
         if stable:
             break
-    pts.unpersist()
-    if r == 0:
-        return spark.createDataFrame([], "center double, n_points bigint, rounds int")
-    return spark.read.parquet(_round_path(state_dir, r)).select("center", "n_points", "rounds")
+    counts.unpersist()
+    return r
+
+
+def kmeans_rounds(spark: SparkSession, state_dir: str) -> DataFrame:
+    """``round, start_center, center, n_points, stable`` of every finished round under ``state_dir``."""
+    paths = [_round_path(state_dir, r) for r in _finished_rounds(spark, state_dir)]
+    columns = ROUND_COLUMNS + ", round int"
+    saved = (spark.read.option("basePath", state_dir).schema(columns).parquet(*paths) if paths
+             else spark.createDataFrame([], columns))
+    return saved.select("round", "start_center", "center", "n_points", "stable")
+
+
+def kmeans_converged(spark: SparkSession, points: DataFrame, state_dir: str,
+                     centers: Sequence[float] = DEFAULT_CENTERS, max_rounds: int = 100) -> DataFrame:
+    """``center, n_points, rounds`` once no center moves (see :func:`run_kmeans`)."""
+    last = run_kmeans(spark, points, state_dir, centers, max_rounds)
+    return kmeans_rounds(spark, state_dir).where(F.col("round") == last).select(
+        "center", "n_points", F.col("round").alias("rounds"))
 
 
 def _round_path(state_dir: str, r: int) -> str:
@@ -139,11 +158,3 @@ def _finished_rounds(spark: SparkSession, state_dir: str) -> list[int]:
         if name.startswith("round=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
             found.append(int(name.split("=", 1)[1]))
     return sorted(found)
-
-
-def _final(spark: SparkSession, last: list) -> DataFrame:
-    return spark.createDataFrame(
-        [(x["center"], x["n_points"], x["rounds"]) for x in last],
-        "center double, n_points bigint, rounds int",
-    )
-

@@ -16,6 +16,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyframe.operators import calls as C
 from tallyframe.operators import itemsets as I
@@ -26,7 +27,7 @@ from tallyframe.operators import sketches as K
 from tallyframe.operators import stats as S
 from tallyframe.operators import transactions as T
 from tallyframe.plans.ingest import read_typed_tables, write_typed_tables
-from tallyframe.session import checkpoint_root
+from tallyframe.session import checkpoint_root, path_exists
 from tallyframe.sources import readers as R
 from tallyframe.sources.lines import load_line_table
 
@@ -206,6 +207,16 @@ def kmeans_converged(spark: SparkSession, data_dir: str, state_dir: str | None =
     return P.kmeans_converged(spark, _points(spark, data_dir), state)
 
 
+def kmeans_resume(spark: SparkSession, data_dir: str, stop_after: int = 3, state_dir: str | None = None) -> DataFrame:
+    """Every round of k-means that stops after a given round and is resumed from its saved rounds."""
+    state = state_dir or f"{checkpoint_root(spark)}/kmeans-{uuid.uuid4().hex}"
+    stopped = P.run_kmeans(spark, _points(spark, data_dir), state, max_rounds=stop_after)
+    P.run_kmeans(spark, _points(spark, data_dir), state)
+    return P.kmeans_rounds(spark, state).select(
+        "round", F.col("start_center").cast("int").alias("start_center"), "center", "n_points",
+        (F.col("round") > stopped).alias("resumed"))
+
+
 # --- calls --------------------------------------------------------------------------------
 
 def std_call_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,6 +261,14 @@ def std_flag_classifier(spark: SparkSession, data_dir: str, model_dir: str | Non
     return L.std_flag_classifier(_calls(spark, data_dir), path)
 
 
+def std_flag_scoring(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Predict every call's flag with the model saved in ``model_dir``; it is fitted first only where none is."""
+    path = model_dir or f"{checkpoint_root(spark)}/flag-model-{uuid.uuid4().hex}"
+    if not path_exists(spark, path):
+        L.fit_flag_model(_calls(spark, data_dir), path)
+    return L.score_flags(_calls(spark, data_dir), path)
+
+
 # --- food joins ----------------------------------------------------------------------------
 
 def one_value_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,14 +327,19 @@ def approx_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.approx_frequent_itemsets(_baskets(spark, data_dir), MIN_SUPPORT, 0.002)
 
 
+def _mined_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frequent itemsets, written to the checkpoint folder for results that read them several times."""
+    checkpoint_root(spark)
+    return frequent_itemsets(spark, data_dir).checkpoint()
+
+
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    baskets = _baskets(spark, data_dir)
-    n = I.count_baskets(baskets)
-    return I.association_rules(I.frequent_itemsets(baskets, MIN_SUPPORT), n, 0.5)
+    n = I.count_baskets(_baskets(spark, data_dir))
+    return I.association_rules(_mined_once(spark, data_dir), n, 0.5)
 
 
 def maximal_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.maximal_itemsets(I.frequent_itemsets(_baskets(spark, data_dir), MIN_SUPPORT))
+    return I.maximal_itemsets(_mined_once(spark, data_dir))
 
 
 def basket_item_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
