@@ -35,6 +35,15 @@ def _reason(*checks: tuple[Column, str]) -> Column:
     return expr
 
 
+def _once(value: Column, name: str) -> Column:
+    """``value`` computed once per row.
+
+    A generated column is not inlined into later filters and projections, so
+    costly splits and number or time checks do not run again for each of them.
+    """
+    return F.explode(F.array(value)).alias(name)
+
+
 def one_per_line_id(rows: DataFrame) -> DataFrame:
     """Rows with a repeated line_id are exact copies: keep one.
 
@@ -77,7 +86,7 @@ def order_item_rows(lines: DataFrame) -> DataFrame:
     return _accepted(parse_order_items(lines), ["line_id", "txn_id", "item"], dedupe=True)
 
 
-def first_tab_item_rows(lines: DataFrame) -> DataFrame:
+def first_tab_item_rows(lines: DataFrame, dedupe: bool = True) -> DataFrame:
     """The inverted-index reading of order lines: ``line_id, txn_id, item``.
 
     The line is trimmed and split at the first tab only, so further tabs stay
@@ -85,12 +94,12 @@ def first_tab_item_rows(lines: DataFrame) -> DataFrame:
     """
     t = trim_ctrl("line")
     f = F.split(t, "\t", 2)
-    return (
+    rows = (
         lines.select("line_id", f.alias("f"))
         .where(F.size("f") == 2)
         .select("line_id", trim_ctrl(F.get("f", 0)).alias("txn_id"), trim_ctrl(F.get("f", 1)).alias("item"))
-        .transform(one_per_line_id)
     )
+    return one_per_line_id(rows) if dedupe else rows
 
 
 # --- grouped readings: "group<TAB>int" ----------------------------------------
@@ -182,10 +191,12 @@ def rejected_pixel_lines(lines: DataFrame) -> DataFrame:
 
 def parse_calls(lines: DataFrame) -> DataFrame:
     """Split the untrimmed line at '|' (no trailing empty fields); exactly 5 fields; strict times."""
-    f = split_fields("line", "|")
-    start = strict_timestamp(trim_ctrl(F.get(f, 2)))
-    end = strict_timestamp(trim_ctrl(F.get(f, 3)))
-    return lines.select(
+    f = F.col("f")
+    start, end = F.col("times.start"), F.col("times.end")
+    split = lines.select("line_id", "file_name", "landed_at", "line", _once(split_fields("line", "|"), "f"))
+    timed = split.select("*", _once(F.struct(strict_timestamp(trim_ctrl(F.get(f, 2))).alias("start"),
+                                             strict_timestamp(trim_ctrl(F.get(f, 3))).alias("end")), "times"))
+    return timed.select(
         "line_id", "file_name", "landed_at", "line",
         F.get(f, 0).alias("caller"),
         F.get(f, 1).alias("callee"),

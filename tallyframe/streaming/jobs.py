@@ -54,8 +54,7 @@ from tallyframe.operators import calls as C
 from tallyframe.operators import stats as S
 from tallyframe.operators import transactions as T
 from tallyframe.sources import readers as R
-from tallyframe.session import path_exists
-from tallyframe.streaming.tables import compact, read_latest, read_sums, with_batch, write_changes
+from tallyframe.streaming.tables import compact, read_changes, read_latest, read_sums, write_changes
 
 LINE_SCHEMA = _schema("line_id bigint, file_name string, landed_at timestamp, line string")
 
@@ -155,20 +154,25 @@ def read_txn_cost(spark: SparkSession, target_dir: str) -> DataFrame:
 
 # --- repeated item index -----------------------------------------------------------------------
 
-ITEM_TXNS = _schema("item string, txn_ids array<string>")
+ITEM_TXNS = _schema("item string, txn_id string")
 
 
 def repeated_item_index(spark: SparkSession, landing_dir: str, target_dir: str, checkpoint_dir: str,
                         files_per_batch: int = FILES_PER_BATCH, available_now: bool = True):
-    """Merge items whose transaction set changed into the index table by item."""
-    pairs = R.first_tab_item_rows(landing_stream(spark, landing_dir, files_per_batch))
-    index = pairs.groupBy("item").agg(F.collect_set("txn_id").alias("txn_ids"))
-    sink = _upsert_sink(target_dir, lambda b: b.select("item", F.array_sort("txn_ids").alias("txn_ids")))
-    return _start(index, sink, checkpoint_dir, "update", available_now, "repeated_item_index")
+    """Append every new (item, transaction) pair; an item's list is built when the index is read.
+
+    A popular item thus costs one row per transaction, however often its list grows.
+    """
+    lines = landing_stream(spark, landing_dir, files_per_batch)
+    pairs = R.first_tab_item_rows(lines, dedupe=False).select("item", "txn_id").dropDuplicates(["item", "txn_id"])
+    return _start(pairs, _upsert_sink(target_dir, lambda b: b), checkpoint_dir, "append", available_now,
+                  "repeated_item_index")
 
 
 def read_repeated_item_index(spark: SparkSession, target_dir: str, min_txns: int = 2) -> DataFrame:
-    return read_latest(spark, target_dir, ITEM_TXNS, ["item"]).where(F.size("txn_ids") >= min_txns)
+    pairs = read_latest(spark, target_dir, ITEM_TXNS, ["item", "txn_id"])
+    index = pairs.groupBy("item").agg(F.array_sort(F.collect_list("txn_id")).alias("txn_ids"))
+    return index.where(F.size("txn_ids") >= min_txns)
 
 
 # --- latest food values ---------------------------------------------------------------------------
@@ -220,7 +224,8 @@ def read_single_item_counts(spark: SparkSession, target_dir: str) -> DataFrame:
 # --- hourly long-distance minutes with a lateness cut-off -----------------------------------------
 
 WINDOW_DELTAS = _schema("window_start timestamp_ntz, n_calls bigint, minutes bigint")
-HIGH_MARK = _schema("max_start timestamp_ntz")
+ARRIVALS = _schema("landed_at timestamp, max_start timestamp_ntz")
+CLOSED_WINDOWS = _schema("window_start timestamp_ntz, n_calls bigint, minutes bigint, closed_by timestamp")
 LATE_CALLS = _schema("line_id bigint, caller string, start_ts timestamp_ntz, landed_at timestamp, watermark timestamp_ntz")
 
 
@@ -229,74 +234,94 @@ def hourly_std_minutes(spark: SparkSession, landing_dir: str, target_dir: str, c
                        available_now: bool = True):
     """Hourly long-distance minutes by start time, dropping calls more than a day late.
 
-    Files with the same landing time form one arrival group, groups arrive
-    in landing order. Before a group, the watermark is the latest start time
+    Files with the same landing time form one arrival, and arrivals come in
+    landing order. Before an arrival, the watermark is the latest start time
     kept so far minus ``lateness_hours``; a call starting before it goes to
-    the ``late`` side table. Since a group's own latest call is always kept
-    unless it is below every earlier start, the latest kept start equals the
-    running maximum of all starts, so the watermark of every group in a
-    micro-batch follows from one running maximum (kept in ``mark``) and the
-    groups' own maxima, with no row-by-row loop. Window counts are written
-    as additive deltas; ``closed`` windows are those the watermark passed.
+    the ``late`` side table. A late call never holds the latest start, so the
+    watermark follows from the latest start of each earlier arrival. Those
+    are kept in ``arrivals``, one row per landing time and micro-batch, so the
+    result is the same however an arrival's files are split over batches.
+    Window counts are written as additive deltas. Windows that no later
+    arrival can change are published after each batch (see
+    :func:`publish_closed_hours`).
     """
     calls = R.call_records(landing_stream(spark, landing_dir, files_per_batch), with_landed_at=True)
     std = C.long_distance(calls).select("line_id", "caller", "start_ts", "landed_at", "minutes")
     root = target_dir.rstrip("/")
-    delay = F.expr(f"interval {int(lateness_hours)} hours")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        marks = _read_marks(spark, f"{root}/mark", batch_id)
-        groups = batch.groupBy("landed_at").agg(F.max("start_ts").alias("gmax"))
-        w = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
-        groups = groups.withColumn("before", F.max("gmax").over(w))
-        if marks is not None:
-            mark = F.lit(marks.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
-            groups = groups.withColumn("before", F.greatest(F.col("before"), mark))
-        groups = groups.withColumn("watermark", F.col("before") - delay).persist()
-        tagged = batch.join(F.broadcast(groups.select("landed_at", "watermark")), "landed_at")
+        batch = batch.persist()
+        write_changes(batch.groupBy("landed_at").agg(F.max("start_ts").alias("max_start")).coalesce(1),
+                      f"{root}/arrivals", batch_id)
+        marks = _watermarks(spark, root, lateness_hours).select("landed_at", F.col("before").alias("watermark"))
+        # One row per landing time: a few a day.
+        tagged = batch.join(F.broadcast(marks), "landed_at")
         late = F.col("watermark").isNotNull() & (F.col("start_ts") < F.col("watermark"))
-        kept = tagged.where(~late)
-        deltas = kept.groupBy(F.window("start_ts", "1 hour").start.alias("window_start")).agg(
+        deltas = tagged.where(~late).groupBy(F.window("start_ts", "1 hour").start.alias("window_start")).agg(
             F.count(F.lit(1)).alias("n_calls"), F.sum("minutes").alias("minutes"))
         write_changes(deltas.select(*WINDOW_DELTAS.fieldNames()), f"{root}/windows", batch_id)
         write_changes(tagged.where(late).select(*LATE_CALLS.fieldNames()), f"{root}/late", batch_id)
-        high = groups.agg(F.max("gmax").alias("m")).first()["m"]
-        new_mark = max([x for x in (marks, high) if x is not None], default=None)
-        spark.createDataFrame([(new_mark,)], HIGH_MARK).write.mode("overwrite").parquet(
-            f"{root}/mark/batch={batch_id:012d}")
-        groups.unpersist()
+        batch.unpersist()
+        publish_closed_hours(spark, root, lateness_hours)
 
     return _start(std, sink, checkpoint_dir, "append", available_now, "hourly_std_minutes")
 
 
-def _read_marks(spark: SparkSession, mark_dir: str, batch_id: int):
-    """The running maximum start time committed by batches before ``batch_id``."""
-    if not path_exists(spark, mark_dir):
-        return None
-    marks = spark.read.schema(with_batch(HIGH_MARK)).parquet(mark_dir).where(F.col("batch") < batch_id)
-    return marks.agg(F.max("max_start")).first()[0]
+def _watermarks(spark: SparkSession, root: str, lateness_hours: int) -> DataFrame:
+    """``landed_at, before, after``: the watermark before and after each arrival."""
+    arrivals = read_changes(spark, f"{root}/arrivals", ARRIVALS).groupBy("landed_at").agg(
+        F.max("max_start").alias("max_start"))
+    earlier = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    delay = F.expr(f"interval {int(lateness_hours)} hours")
+    return arrivals.select("landed_at", (F.max("max_start").over(earlier) - delay).alias("before"),
+                           (F.max("max_start").over(upto) - delay).alias("after"))
 
 
-def read_hourly_std_minutes(spark: SparkSession, target_dir: str, closed_only: bool = False,
-                            lateness_hours: int = 24) -> DataFrame:
-    """``window_start, n_calls, minutes`` per hour window with kept calls.
+def publish_closed_hours(spark: SparkSession, target_dir: str, lateness_hours: int = 24,
+                         last_arrival_complete: bool = False) -> None:
+    """Append each hour window whose end the watermark has reached to the ``closed`` table, once.
 
-    With ``closed_only``, only windows whose end the current watermark has
-    passed, i.e. the ones already emitted as final.
+    More files may still come with the newest landing time, so that arrival
+    closes windows only when ``last_arrival_complete`` says that it is whole.
+    Windows close in time order: those after the last published one are new.
     """
     root = target_dir.rstrip("/")
-    out = read_sums(spark, f"{root}/windows", WINDOW_DELTAS, ["window_start"])
-    if closed_only:
-        mark = spark.read.parquet(f"{root}/mark").agg(F.max("max_start")).first()[0]
-        if mark is None:
-            return out.limit(0)
-        wm = F.lit(mark.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz") - F.expr(f"interval {int(lateness_hours)} hours")
-        out = out.where(F.col("window_start") + F.expr("interval 1 hour") <= wm)
-    return out
+    marks = _watermarks(spark, root, lateness_hours)
+    if not last_arrival_complete:
+        newest = marks.agg(F.max("landed_at").alias("newest"))
+        marks = marks.join(F.broadcast(newest), F.col("landed_at") < F.col("newest"))
+    published = read_changes(spark, f"{root}/closed", CLOSED_WINDOWS).agg(
+        F.max("window_start").alias("last"), F.max("batch").alias("batch")).first()
+    windows = read_sums(spark, f"{root}/windows", WINDOW_DELTAS, ["window_start"])
+    if published["last"] is not None:
+        windows = windows.where(F.col("window_start") > F.lit(published["last"]).cast("timestamp_ntz"))
+    # Windows and arrivals on one time line; a window is closed by the first arrival at or after its end.
+    # It holds one row per open hour and per arrival, so one task can sort it.
+    line = windows.select((F.col("window_start") + F.expr("interval 1 hour")).alias("at"), F.lit(0).alias("arrival"),
+                          *WINDOW_DELTAS.fieldNames()).unionByName(
+        marks.select(F.col("after").alias("at"), F.lit(1).alias("arrival"), "landed_at"), allowMissingColumns=True)
+    ahead = Window.orderBy("at", "arrival").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    closed = (line.withColumn("closed_by", F.min("landed_at").over(ahead))
+              .where((F.col("arrival") == 0) & F.col("closed_by").isNotNull())
+              .select(*CLOSED_WINDOWS.fieldNames())).persist()
+    if not closed.isEmpty():
+        write_changes(closed.coalesce(1), f"{root}/closed", 0 if published["batch"] is None else published["batch"] + 1)
+    closed.unpersist()
+
+
+def read_closed_std_hours(spark: SparkSession, target_dir: str) -> DataFrame:
+    """``window_start, n_calls, minutes, closed_by`` of every published window."""
+    return read_changes(spark, f"{target_dir.rstrip('/')}/closed", CLOSED_WINDOWS).drop("batch")
+
+
+def read_hourly_std_minutes(spark: SparkSession, target_dir: str) -> DataFrame:
+    """``window_start, n_calls, minutes`` per hour window with kept calls, open windows included."""
+    return read_sums(spark, f"{target_dir.rstrip('/')}/windows", WINDOW_DELTAS, ["window_start"])
 
 
 def read_late_calls(spark: SparkSession, target_dir: str) -> DataFrame:
-    return spark.read.schema(with_batch(LATE_CALLS)).parquet(f"{target_dir.rstrip('/')}/late")
+    return read_changes(spark, f"{target_dir.rstrip('/')}/late", LATE_CALLS)
 
 
 # Target table of each job: schema, key columns, whether values add up, and subfolder.
@@ -304,7 +329,7 @@ _TARGETS = {
     "heavy_std_callers": (CALLER_TOTALS, ["caller"], False, None),
     "pixel_histogram": (PIXEL_COUNTS, ["value"], False, None),
     "txn_cost": (TXN_COSTS, ["txn_id"], False, None),
-    "repeated_item_index": (ITEM_TXNS, ["item"], False, None),
+    "repeated_item_index": (ITEM_TXNS, ["item", "txn_id"], False, None),
     "food_latest_values": (FOOD_SIDES, ["key"], False, None),
     "single_item_counts": (ITEM_BASKETS, ["item"], False, None),
     "hourly_std_minutes": (WINDOW_DELTAS, ["window_start"], True, "windows"),

@@ -52,7 +52,7 @@ def _listing(spark: SparkSession, table_dir: str) -> tuple[list[int], list[int]]
     return sorted(batches), sorted(snaps)
 
 
-def _rows(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
+def read_changes(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
     """Newest snapshot (as batch = its id) plus every later change set."""
     root = table_dir.rstrip("/")
     batches, snaps = _listing(spark, root)
@@ -75,15 +75,17 @@ def _rows(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
 
 def read_latest(spark: SparkSession, table_dir: str, schema: StructType, keys: list[str]) -> DataFrame:
     """The newest value of every key across the snapshot and committed change sets."""
-    rows = _rows(spark, table_dir, schema)
+    rows = read_changes(spark, table_dir, schema)
     values = [f.name for f in schema.fields if f.name not in keys]
+    if not values:
+        return rows.select(*keys).distinct()
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
 def read_sums(spark: SparkSession, table_dir: str, schema: StructType, keys: list[str]) -> DataFrame:
     """Per key, the sum of every delta column across the snapshot and committed change sets."""
-    rows = _rows(spark, table_dir, schema)
+    rows = read_changes(spark, table_dir, schema)
     values = [f.name for f in schema.fields if f.name not in keys]
     return rows.groupBy(*keys).agg(*[F.sum(c).cast(schema[c].dataType).alias(c) for c in values])
 
