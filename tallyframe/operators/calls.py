@@ -12,7 +12,7 @@ time zone, so daylight-saving changes cannot shift a call.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators.stats import dense_histogram
@@ -141,3 +141,35 @@ def approx_distinct_callees(calls: DataFrame, rsd: float | None = None, dedupe:
         "caller", "n_calls",
         F.least(F.greatest(F.col("est"), F.lit(1)), F.col("n_calls")).cast("bigint").alias("approx_callees"),
     )
+
+
+def peak_concurrent_calls(calls: DataFrame) -> DataFrame:
+    """``call_date, peak, peak_at``: the most calls running at once on each day, and when first.
+
+    A call runs from its start up to, not including, its end; copies of a
+    call count once, and calls that do not end after they start never run.
+    Starts and ends are summed per second first, so a day ranks at most
+    86,400 rows; only one row per day is summed in a single task.
+    """
+    distinct = calls.select("caller", "callee", "start_ts", "end_ts", "flag").distinct().where("end_ts > start_ts")
+    events = distinct.select(F.explode(F.array(
+        F.struct(F.col("start_ts").alias("at"), F.lit(1).alias("delta")),
+        F.struct(F.col("end_ts").alias("at"), F.lit(-1).alias("delta")))).alias("e"))
+    seconds = events.groupBy("e.at").agg(F.sum("e.delta").alias("delta")).withColumn("call_date", F.to_date("at"))
+    by_day = Window.orderBy("call_date")
+    days = seconds.groupBy("call_date").agg(F.sum("delta").alias("net")).select(
+        "call_date", F.sum("net").over(by_day).alias("after"), F.lead("call_date").over(by_day).alias("next_date"),
+        (F.sum("net").over(by_day) - F.col("net")).alias("carried"))
+    midnight = F.col("call_date").cast("timestamp_ntz")
+    # Calls carried over midnight run from 00:00:00; days without any event repeat the carried number.
+    carried = days.select("call_date", midnight.alias("at"), F.col("carried").alias("delta"))
+    running = seconds.select("call_date", "at", "delta").unionByName(carried).groupBy("call_date", "at").agg(
+        F.sum("delta").alias("delta"))
+    w = Window.partitionBy("call_date").orderBy("at")
+    busy = running.select("call_date", "at", F.sum("delta").over(w).alias("n"))
+    quiet = days.where((F.col("after") > 0) & (F.datediff("next_date", "call_date") > 1)).select(
+        F.explode(F.sequence(F.date_add("call_date", 1), F.date_sub("next_date", 1))).alias("call_date"),
+        F.col("after").alias("n")).select("call_date", midnight.alias("at"), "n")
+    best = busy.unionByName(quiet).groupBy("call_date").agg(
+        F.max(F.struct("n", F.expr("(call_date::timestamp_ntz - at) div interval '1' second").alias("early"), "at")).alias("b"))
+    return best.where("b.n > 0").select("call_date", F.col("b.n").alias("peak"), F.col("b.at").alias("peak_at"))

@@ -113,3 +113,26 @@ def food_revenue(int_rows: DataFrame) -> DataFrame:
     both = inner_join(int_rows)
     return both.select("key", "price", "quantity",
                        (F.col("price").cast("bigint") * F.col("quantity").cast("bigint")).alias("revenue"))
+
+
+def join_tables(left: DataFrame, right: DataFrame, left_on: list[str], right_on: list[str], how: str = "inner",
+                keep_left: str = "all", keep_right: str = "all", order: str = "line_id") -> DataFrame:
+    """Join any two tables: the key columns under their left names, then ``left`` and ``right`` row structs.
+
+    ``how`` is inner, left, right or full; a missing side is a NULL struct.
+    ``keep_left`` and ``keep_right`` choose which rows of a repeated key take
+    part: all, or the first or last by that side's ``order`` column. NULL
+    keys match nothing.
+    """
+    def side(rows: DataFrame, on: list[str], name: str, keep: str) -> DataFrame:
+        keyed = rows.select(*[F.col(c).alias(f"{name}_{i}") for i, c in enumerate(on)], F.struct("*").alias(name))
+        if keep == "all":
+            return keyed
+        return keyed.groupBy(*[f"{name}_{i}" for i in range(len(on))]).agg(
+            _pick(keep)(name, F.col(f"{name}.{order}")).alias(name))
+
+    if len(left_on) != len(right_on) or not left_on:
+        raise ValueError("both tables need the same number of key columns, at least one")
+    matches = [F.col(f"left_{i}") == F.col(f"right_{i}") for i in range(len(left_on))]
+    joined = side(left, left_on, "left", keep_left).join(side(right, right_on, "right", keep_right), matches, how)
+    return joined.select(*[F.coalesce(f"left_{i}", f"right_{i}").alias(c) for i, c in enumerate(left_on)], "left", "right")

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyframe.operators.joins import join_tables
+
 # Discount applied to a starred item, and the star that marks it.
 DISCOUNT_MARKER = "*"
 DISCOUNT_FACTOR = "0.8"
@@ -119,3 +121,23 @@ def txn_baskets(rows: DataFrame) -> DataFrame:
     return rows.select("txn_id", "item").distinct().groupBy("txn_id").agg(
         F.array_sort(F.collect_list("item")).alias("items")
     )
+
+
+def txn_feed_reconciliation(orders: DataFrame, baskets: DataFrame) -> DataFrame:
+    """``txn_id, basket_line_id, n_order_items, n_basket_items, n_common``: what either feed lacks.
+
+    One row per basket and one per order transaction without a basket. Items
+    are matched as (transaction, item) rows, so a huge transaction never has
+    to fit in one task.
+    """
+    pairs = orders.select("txn_id", "item").distinct()
+    order_txns = pairs.groupBy("txn_id").agg(F.count(F.lit(1)).alias("n_items"))
+    sized = baskets.select("txn_id", "line_id", F.size("items").cast("bigint").alias("n_items"))
+    both = join_tables(order_txns, sized, ["txn_id"], ["txn_id"], "full")
+    common = baskets.select("txn_id", "line_id", F.explode("items").alias("item")).join(pairs, ["txn_id", "item"]).groupBy(
+        F.col("line_id").alias("basket_line_id")).agg(F.count(F.lit(1)).alias("n_common"))
+    return both.select("txn_id", F.col("right.line_id").alias("basket_line_id"),
+                       F.col("left.n_items").alias("n_order_items"),
+                       F.col("right.n_items").alias("n_basket_items")).join(common, "basket_line_id", "left").select(
+        "txn_id", "basket_line_id", "n_order_items", "n_basket_items",
+        F.coalesce("n_common", F.lit(0)).cast("bigint").alias("n_common"))

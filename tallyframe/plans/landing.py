@@ -141,6 +141,10 @@ def item_txn_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.item_txn_counts(_orders(spark, data_dir))
 
 
+def txn_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.txn_feed_reconciliation(_orders(spark, data_dir), _baskets(spark, data_dir))
+
+
 def top_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.top_items(_orders(spark, data_dir), 20)
 
@@ -247,6 +251,10 @@ def distinct_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.distinct_calls(_calls(spark, data_dir))
 
 
+def peak_concurrent_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.peak_concurrent_calls(_call_lines_as_read(spark, data_dir))
+
+
 def late_call_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.late_call_lines(_call_lines_as_read(spark, data_dir, with_landed_at=True), dedupe=True)
 
