@@ -3,7 +3,9 @@
 Benchmark items are cut into passages, weighted by TF-IDF with document frequencies of the whole
 corpus, and a randomised SVD of the passages, summed over Spark tasks, gives a small latent space.
 Every stretch of every document is projected into it and compared with all benchmark passages in
-blocks; close ones are candidates. A candidate counts as a leak if the longest common subsequence
+blocks; close ones are candidates. The more passages there are, the less of each fits into that space,
+so passages it represents poorly are also compared word by word over an index of their telling words.
+A candidate counts as a leak if the longest common subsequence
 of words covers most of the item, and also most of its answer, the part that ends it. So reworded
 or interrupted copies are found, and texts that only share a topic are not.
 """
@@ -30,6 +32,8 @@ MIN_WORDS = 8  # shorter items say too little to be recognised
 
 MIN_KNOWN = 0.25   # share of a stretch's weight in words that some item has; others are not projected
 MIN_COSINE = 0.42
+MIN_KEPT = 0.9     # length that a passage keeps in the latent space; others are also compared word by word
+MAX_LIGHT = 0.02   # share of a passage's squared length in its lightest words, which that comparison leaves out
 MIN_COMMON = 0.6
 MIN_ANSWER = 0.5
 ANSWER_SHARE = 4  # the answer is the last quarter of an item, three words at least
@@ -46,6 +50,10 @@ class BenchmarkIndex:
     basis: np.ndarray     # [words of items, rank], weighted
     passages: np.ndarray  # [passages, rank], unit length before projection
     owners: np.ndarray    # position of each passage's item
+    rare: np.ndarray      # passages that the basis represents poorly
+    entries: np.ndarray   # where the entries of each word of items begin, and the end
+    entry_of: np.ndarray  # position in `rare`
+    entry_weights: np.ndarray
 
 
 def bins_of(hashes: np.ndarray) -> np.ndarray:
@@ -154,9 +162,46 @@ def index_benchmark(benchmark: DataFrame, docs: DataFrame, item_col: str = "item
     basis = latent_basis(items.select("text"), weights, places, rank) if len(owners) else np.zeros((len(known), 1))
     passages = np.zeros((len(owners), basis.shape[1]))
     np.add.at(passages, row, value[:, None] * basis[places[column]])
-    passages /= np.maximum(np.linalg.norm(passages, axis=1, keepdims=True), 1e-9)
+    kept = np.linalg.norm(passages, axis=1)
+    passages /= np.maximum(kept, 1e-9)[:, None]
+    rare = np.flatnonzero(kept < MIN_KEPT)
     return BenchmarkIndex(rows[0].column("doc_id").to_numpy(), tuple(np.split(words.hashes, words.firsts[1:-1])), weights, places,
-                          (basis * weights[known, None]).astype(np.float32), passages.astype(np.float32), owners)
+                          (basis * weights[known, None]).astype(np.float32), passages.astype(np.float32), owners,
+                          rare, *word_entries(rare, row, places[column], value, weights[known]))
+
+
+def word_entries(rare: np.ndarray, row: np.ndarray, place: np.ndarray, value: np.ndarray,
+                 weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The telling words of the `rare` passages, by word: where each word's entries begin, their passage and weight."""
+    mine = np.flatnonzero(np.isin(row, rare))
+    mine = mine[np.lexsort((value[mine], row[mine]))]
+    owner = np.searchsorted(rare, row[mine])
+    sums = np.concatenate([[0], np.cumsum(value[mine] ** 2)])
+    telling = sums[1:] - sums[np.searchsorted(owner, owner)] > MAX_LIGHT
+    mine, owner = mine[telling], owner[telling]
+    order = np.argsort(place[mine], kind="stable")
+    mine, owner = mine[order], owner[order]
+    return (np.searchsorted(place[mine], np.arange(len(weights) + 1)), owner.astype(np.int32),
+            (value[mine] * weights[place[mine]]).astype(np.float32))
+
+
+def close_by_words(places: np.ndarray, n: np.ndarray, lengths: np.ndarray, index: BenchmarkIndex) -> Iterator[tuple[int, int]]:
+    """(stretch, passage) with a high cosine over words, for stretches of `n` known words each and the `rare` passages."""
+    width = len(index.rare)
+    if not width:
+        return
+    ends = np.cumsum(n)
+    step = max(1, (1 << 20) // width)
+    for lo in range(0, len(n), step):
+        hi = min(lo + step, len(n))
+        own = places[ends[lo] - n[lo]: ends[hi - 1]]
+        first = index.entries[own]
+        count = index.entries[own + 1] - first
+        entry = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+        stretch = np.repeat(np.repeat(np.arange(hi - lo), n[lo:hi]), count)
+        sums = np.bincount(stretch * width + index.entry_of[entry], index.entry_weights[entry], (hi - lo) * width).reshape(-1, width)
+        for k, passage in np.argwhere(sums >= MIN_COSINE * lengths[lo:hi, None]).tolist():
+            yield lo + k, int(index.rare[passage])
 
 
 def common_words(a: np.ndarray, b: np.ndarray) -> int:
@@ -204,16 +249,19 @@ def leaks_in(words: HashedWords, index: BenchmarkIndex) -> dict[int, dict[int, t
             continue
         a, n = a[filled], n[filled]
         firsts_in = np.cumsum(n) - n
-        vectors = np.add.reduceat(index.basis[place[np.repeat(a - firsts_in, n) + np.arange(n.sum())]], firsts_in)
+        own = place[np.repeat(a - firsts_in, n) + np.arange(n.sum())]
+        vectors = np.add.reduceat(index.basis[own], firsts_in)
         stretch = chosen[lo + filled]
         # Repeated words make a stretch longer than the sum of squares says; its projection is a lower bound.
-        vectors /= np.maximum(np.sqrt(np.maximum(mass[stretch], 1e-9)), np.linalg.norm(vectors, axis=1))[:, None]
+        lengths = np.maximum(np.sqrt(np.maximum(mass[stretch], 1e-9)), np.linalg.norm(vectors, axis=1))
+        vectors /= lengths[:, None]
+        close = {(k, int(index.owners[passage])) for k, passage in close_by_words(own, n, lengths, index)}
         for passages in range(0, len(index.owners), 4096):
-            close = np.argwhere(vectors @ index.passages[passages: passages + 4096].T >= MIN_COSINE)
-            for k, passage in close.tolist():
-                text = int(block_text[stretch[k]])
-                verify(words.hashes, int(firsts[text]), int(firsts[text + 1]), index, text, int(block_start[stretch[k]]),
-                       int(index.owners[passages + passage]), found)
+            near = np.argwhere(vectors @ index.passages[passages: passages + 4096].T >= MIN_COSINE)
+            close.update((k, int(index.owners[passages + passage])) for k, passage in near.tolist())
+        for k, item in sorted(close):
+            text = int(block_text[stretch[k]])
+            verify(words.hashes, int(firsts[text]), int(firsts[text + 1]), index, text, int(block_start[stretch[k]]), item, found)
     return found
 
 

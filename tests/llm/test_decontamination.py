@@ -39,3 +39,12 @@ def test_whole_and_reworded_items_are_found_and_others_left(spark, odd_docs, no_
     assert decontamination.drop_leaks(odd_docs, index).count() == odd_docs.count()
     nothing = decontamination.index_benchmark(benchmark.limit(0), no_docs)
     assert decontamination.find_leaks(docs, nothing).count() == 0
+
+
+def test_copies_are_found_however_many_items_there_are(spark):
+    items = phrases(41, 3000, 32, vocabulary=6000)
+    texts = [" ".join([a, item, b]) for a, item, b in zip(phrases(42, 150, 43), items[::20], phrases(43, 150, 40))]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").repartition(4)
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    index = decontamination.index_benchmark(benchmark, docs)
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, index).collect()} == {(i, 20 * i) for i in range(150)}
