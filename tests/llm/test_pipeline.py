@@ -19,3 +19,11 @@ def test_every_stage_takes_effect(spark, scratch):
     assert kept[104].endswith("[secret]'") and kept[1] == texts[1]
     final = corpus_pipeline.run(spark, scratch)
     assert {r.doc_id for r in final.collect()} == set(kept)
+
+
+def test_one_document_of_every_group_stays_whatever_its_id(spark, scratch):
+    a, b, c, d = phrases(23, 4, 80)
+    rows = [(None, a), (None, b), (7, c), (7, d), (None, c), (3, d), (9, a + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, scratch).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(9, a + " end"), (None, b), (7, c), (3, d)} and len(kept) == 4
