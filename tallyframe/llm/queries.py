@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import byte_bpe, decontamination, language, passages, quality, repeats, secrets, simhash, token_files
+from tallyframe.llm import byte_bpe, decontamination, language, ngram_join, passages, quality, repeats, resampling, secrets, simhash, token_files
 from tallyframe.llm.text import span_list, stored
 from tallyframe.session import checkpoint_root
 
@@ -92,3 +92,13 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that a document shares, word for word or nearly, with an earlier one."""
     return passages.shared_passages(documents(spark, data_dir))
+
+
+def ngram_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose sets of four-word shingles have a Jaccard similarity of 0.85 or more."""
+    return ngram_join.similar_documents(documents(spark, data_dir), size=4, percent=85)
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words look like those of the benchmark."""
+    return resampling.resample(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
