@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +40,8 @@ FIRST_SLICE = 0.3
 TASK_NGRAMS = 4_000_000
 # Stands for "several documents of this batch".
 SEVERAL = np.uint64(0)
+# Bits that tell most texts without a partner apart while texts are read again, however many there are.
+MARKS = 1 << 24
 
 
 def ngram_hashes(text: bytes, size: int) -> np.ndarray:
@@ -121,11 +124,46 @@ def unmatched_members(docs: DataFrame, size: int, parts: int) -> DataFrame:
         if len(starts):
             low, high = np.minimum.reduceat(keys, starts), np.maximum.reduceat(keys, starts)
             found, times = np.unique(low[(low == high) & (low != SEVERAL)], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times.astype(np.int64))], ["key", "unmatched"])
+            part = found % np.uint64(parts)
+            order = np.argsort(part, kind="stable")
+            at = np.searchsorted(part[order], np.arange(parts + 1))
+            pack = lambda x: pa.array([x[order[i:j]].tobytes() for i, j in zip(at, at[1:])], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(parts), pa.int32()), pack(found), pack(times.astype(np.uint32))],
+                                             ["part", "keys", "times"])
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, times = [], []
+        for batch in batches:
+            keys += batch.column("keys").to_pylist()
+            times += batch.column("times").to_pylist()
+        keys, at = np.unique(np.frombuffer(b"".join(keys), np.uint64), return_inverse=True)
+        sums = np.bincount(at, np.frombuffer(b"".join(times), np.uint32), len(keys)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(sums)], ["key", "unmatched"])
 
     return (docs.mapInArrow(scatter, "part int, keys binary, owner binary, hashes binary")
-            .repartitionById(parts, F.col("part")).mapInArrow(count, "key long, unmatched long")
-            .groupBy("key").agg(F.sum("unmatched").alias("unmatched")))
+            .repartitionById(parts, F.col("part")).mapInArrow(count, "part int, keys binary, times binary")
+            .repartitionById(parts, F.col("part")).mapInArrow(total, "key long, unmatched long"))
+
+
+def mark(doc_id: pa.Array, key: np.ndarray) -> np.ndarray:
+    """The bit of a document and its set."""
+    ids = pc.fill_null(doc_id, 0).to_numpy().view(np.uint64)
+    with np.errstate(over="ignore"):
+        return ((ids * np.uint64(0x9E3779B97F4A7C15) ^ key) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - MARKS.bit_length() + 1)
+
+
+def marks_of(chosen: DataFrame) -> np.ndarray:
+    """A table of MARKS bits, with those of the chosen documents set."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = mark(batch.column("doc_id"), batch.column("key").to_numpy().view(np.uint64)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(bits >> 5), pa.array(1 << (bits & 31))], ["word", "bits"])
+
+    words = np.zeros(MARKS >> 5, np.uint32)
+    found = chosen.mapInArrow(run, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")).toPandas()
+    words[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    return words
 
 
 def segments_of(docs: DataFrame, chosen: DataFrame, size: int, percent: int) -> DataFrame:
@@ -135,17 +173,23 @@ def segments_of(docs: DataFrame, chosen: DataFrame, size: int, percent: int) ->
     fragments. Sets with too many members of their own are left out too.
     """
 
+    marks = marks_of(chosen)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text"):
             sets = [ngram_hashes(t, size) for t in encoded_texts(batch, "text")]
-            # Texts may share an id; only the one that stands for its set counts.
-            mine = [i for i, (s, key) in enumerate(zip(sets, batch.column("key").to_numpy().view(np.uint64))) if set_key(s) == key]
+            keys = np.array([set_key(s) for s in sets], np.uint64)
+            bits = mark(batch.column("doc_id"), keys)
+            own = np.flatnonzero(marks[bits >> np.uint64(5)] >> (bits & np.uint64(31)).astype(np.uint32) & 1)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key").take(pa.array(mine, pa.int64())), pa.array([len(sets[i]) for i in mine], pa.int64()),
-                 pa.array([sets[i].view(np.int64) for i in mine], pa.list_(pa.int64()))], ["id", "n", "members"])
-
-    sets = docs.join(chosen, "doc_id").select("key", "text").mapInArrow(run, "id long, n long, members array<long>")
-    members = stored(sets.dropDuplicates(["id"])).select("id", "n", F.explode("members").alias("member"))
+                [batch.column("doc_id").take(pa.array(own)), pa.array(keys[own].view(np.int64)),
+                 pa.array([len(sets[i]) for i in own], pa.int64()), pa.array([sets[i].view(np.int64) for i in own], pa.list_(pa.int64()))],
+                ["doc_id", "id", "n", "members"])
+
+    # Documents that only share a bit with a chosen one go here; repeated rows count once.
+    sets = docs.mapInArrow(run, "doc_id long, id long, n long, members array<long>").join(
+        chosen.withColumnRenamed("key", "id"), ["doc_id", "id"], "left_semi").drop("doc_id").dropDuplicates(["id"])
+    members = stored(sets).select("id", "n", F.explode("members").alias("member"))
     order = stored(members.groupBy("member").agg(F.count("*").alias("df")).where("df > 1").select(
         "member", F.floor(F.log2("df")).cast("int").alias("fragment")))
     cut = members.join(order, "member").repartition("id").groupBy("id", "n", "fragment").agg(
