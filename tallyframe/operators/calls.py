@@ -173,3 +173,41 @@ def peak_concurrent_calls(calls: DataFrame) -> DataFrame:
     best = busy.unionByName(quiet).groupBy("call_date").agg(
         F.max(F.struct("n", F.expr("(call_date::timestamp_ntz - at) div interval '1' second").alias("early"), "at")).alias("b"))
     return best.where("b.n > 0").select("call_date", F.col("b.n").alias("peak"), F.col("b.at").alias("peak_at"))
+
+
+def overlapping_calls(calls: DataFrame) -> DataFrame:
+    """``line_id, caller, n_overlaps, overlap_seconds``: calls during which the same caller had another call.
+
+    ``calls`` are distinct calls (see :func:`distinct_calls`). A call runs from
+    its start up to, not including, its end. Pairs are never formed: the calls
+    that overlap one are those that start before its end, less those that end
+    by its start; its shared seconds are those at which two or more calls run.
+    Both are running sums over the caller's starts and ends, taken day by day
+    and carried on, so a busy caller is spread over many tasks.
+    """
+    event = lambda at, start: F.struct(F.expr(f"({at} - timestamp_ntz'1970-01-01 00:00:00') div interval '1' second").alias("at"),
+                                       F.lit(start).alias("starts"), F.lit(1 - start).alias("ends"))
+    events = calls.where("end_ts > start_ts").select(
+        F.col("first_line_id").alias("line_id"), "caller", F.explode(F.array(event("start_ts", 1), event("end_ts", 0))).alias("e")).select(
+        "line_id", "caller", F.expr("e.at div 86400").alias("day"), "e.*")
+    by_day = Window.partitionBy("caller").orderBy("day")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    before = lambda c: F.coalesce(F.sum(c).over(earlier), F.lit(0))
+    days = events.groupBy("caller", "day").agg(
+        F.sum("starts").alias("s"), F.sum("ends").alias("e"), F.min("at").alias("first")).select(
+        "caller", "day", before("s").alias("starts_before"), before("e").alias("ends_before"), F.lead("first").over(by_day).alias("next_day"))
+
+    inside = Window.partitionBy("caller", "day").orderBy("at")
+    until, so_far = inside.rangeBetween(Window.unboundedPreceding, -1), inside.rangeBetween(Window.unboundedPreceding, 0)
+    started, ended = F.col("starts_before") + F.sum("starts").over(so_far), F.col("ends_before") + F.sum("ends").over(so_far)
+    timed = events.join(days, ["caller", "day"]).select(
+        "line_id", "caller", "day", "at", "starts", (started - F.sum("starts").over(inside.rangeBetween(0, 0))).alias("started_before"),
+        ended.alias("ended"), F.when(started - ended >= 2, F.coalesce(F.lead("at").over(inside), "next_day") - F.col("at")).otherwise(0).alias("shared"))
+    shared_days = timed.groupBy("caller", "day").agg(F.sum("shared").alias("shared")).select(
+        "caller", "day", before("shared").alias("shared_before"))
+    placed = timed.join(shared_days, ["caller", "day"]).withColumn(
+        "shared", F.col("shared_before") + F.coalesce(F.sum("shared").over(until), F.lit(0)))
+    at_start, at_end = F.col("starts") == 1, F.col("starts") == 0
+    return placed.groupBy("line_id", "caller").agg(
+        (F.max(F.when(at_end, F.col("started_before"))) - F.max(F.when(at_start, F.col("ended"))) - 1).alias("n_overlaps"),
+        (F.max(F.when(at_end, F.col("shared"))) - F.max(F.when(at_start, F.col("shared")))).alias("overlap_seconds")).where("n_overlaps > 0")

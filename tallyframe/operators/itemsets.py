@@ -255,16 +255,70 @@ def maximal_itemsets(itemsets: DataFrame) -> DataFrame:
     return itemsets.join(covered, "items", "left_anti")
 
 
-def approx_frequent_itemsets(baskets: DataFrame, min_support: float, error: float) -> DataFrame:
+def count_itemsets(baskets: DataFrame, itemsets: DataFrame, singles: DataFrame) -> DataFrame:
+    """``items, freq``: in how many baskets each of the given itemsets stands, in one pass over the baskets.
+
+    An itemset is looked for only in baskets with its rarest item; ``singles``
+    (``items, freq``) tells which that is. Itemsets that no basket holds are left out.
+    """
+    rarity = singles.select(F.col("items")[0].alias("item"), "freq")
+    keyed = itemsets.select("items", F.explode("items").alias("item")).join(rarity, "item").groupBy("items").agg(
+        F.min(F.struct("freq", "item"))["item"].alias("item")).checkpoint()
+    if keyed.count() <= BROADCAST_LEVEL_ROWS:
+        keyed = F.broadcast(keyed)
+    held = baskets.select(F.col("items").alias("basket"), F.explode(F.array_distinct("items")).alias("item")).join(keyed, "item").where(
+        F.size(F.array_except("items", "basket")) == 0)
+    return held.groupBy("items").agg(F.count(F.lit(1)).alias("freq"))
+
+
+def next_candidates(frequent: DataFrame) -> DataFrame:
+    """``items``: the itemsets with one item more than frequent ones whose every smaller subset is frequent."""
+    start = lambda c: F.slice(c, F.lit(1), F.size(c) - 1)
+    a, b = (frequent.select(F.col("items").alias(c), start("items").alias("start")) for c in ("a", "b"))
+    grown = a.join(b, "start").where(F.element_at("a", -1) < F.element_at("b", -1)).select(
+        F.concat("a", F.array(F.element_at("b", -1))).alias("items"))
+    smaller = grown.select("items", F.posexplode("items").alias("p", "x")).select("items", F.filter("items", lambda x, j: j != F.col("p")).alias("sub"))
+    known = frequent.select(F.col("items").alias("sub"))
+    return smaller.join(known, "sub").groupBy("items").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == F.size("items")).select("items")
+
+
+def sample_size(min_support: float, slack: float) -> int:
+    """Baskets after which an itemset at the support falls ``slack`` short of it once in a thousand samples (Chernoff)."""
+    return math.ceil(2 * float(min_support) / slack**2 * math.log(1000)) if slack > 0 else 2**63
+
+
+def approx_frequent_itemsets(baskets: DataFrame, min_support: float, error: float, sample_baskets: int | None = None) -> DataFrame:
     """``items, est_freq`` within the error bound: every itemset with freq / N >= s is
     reported, none below s - error, each estimate within error * N.
 
-    Mined by parallel FP-growth, whose counts are exact, so every bound
-    holds with zero error; no basket is sampled or dropped. The error
-    parameter is validated and documents the bound callers may rely on.
+    A sample of the baskets is mined at a support lowered by ``error`` (at most
+    to half), and what is found there is counted once over all baskets. The
+    larger the error, the smaller the sample: its size does not depend on N.
+    A sample may miss a frequent itemset, but then a smallest one it missed has
+    only frequent subsets. Those candidates are counted too, until no new one
+    is frequent, so the bounds hold for every sample.
     """
     check_support(min_support)
     if not 0 <= error <= float(min_support):
         raise ValueError("error must lie within 0 and min_support")
-    found = frequent_itemsets(baskets, min_support)
-    return found.select("items", F.col("freq").alias("est_freq"))
+    n = count_baskets(baskets)
+    m = min_count(min_support, n)
+    slack = min(error, float(min_support) / 2)
+    share = min(1.0, (sample_baskets or sample_size(min_support, slack)) / n)
+    sample = baskets if share == 1 else baskets.where(F.pmod(F.xxhash64("line_id"), F.lit(1_000_000)) < math.ceil(share * 1_000_000))
+    singles = frequent_single_items(baskets, min_support, n).checkpoint()
+    found = singles
+    if not sample.isEmpty():
+        mined = frequent_itemsets(sample, float(min_support) - slack).where(F.size("items") > 1).select("items")
+        counted = count_itemsets(baskets, mined, singles).checkpoint()
+        found = found.union(counted.where(F.col("freq") >= m)).checkpoint()
+    else:
+        counted = found
+    while True:
+        missed = next_candidates(found).join(counted.select("items"), "items", "left_anti").join(found.select("items"), "items", "left_anti")
+        more = count_itemsets(baskets, missed, singles).checkpoint()
+        counted = counted.union(more)
+        more = more.where(F.col("freq") >= m)
+        if more.isEmpty():
+            return found.select("items", F.col("freq").alias("est_freq"))
+        found = found.union(more).checkpoint()

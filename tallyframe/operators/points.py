@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.sources.state import finished_rounds, round_path
+
 # Starting centers of the k-means step, in priority order for ties.
 DEFAULT_CENTERS = (4, 12, 24)
 
@@ -93,10 +95,10 @@ def run_kmeans(spark: SparkSession, points: DataFrame, state_dir: str,
     once; only the few centers travel to the driver.
     """
     current = [(float(c), float(c)) for c in sorted(set(centers))]
-    done = _finished_rounds(spark, state_dir)
+    done = finished_rounds(spark, state_dir)
     r = done[-1] if done else 0
     if done:
-        last = spark.read.schema(ROUND_COLUMNS).parquet(_round_path(state_dir, r)).collect()
+        last = spark.read.schema(ROUND_COLUMNS).parquet(round_path(state_dir, r)).collect()
         current = sorted(((x["start_center"], x["center"]) for x in last), key=lambda c: c[1])
         if not current or last[0]["stable"]:
             return r
@@ -117,7 +119,7 @@ def run_kmeans(spark: SparkSession, points: DataFrame, state_dir: str,
         r += 1
         spark.createDataFrame(
             [(start, center, x["n_points"], stable) for (start, center), x in zip(moved, rows)], ROUND_COLUMNS,
-        ).coalesce(1).write.mode("overwrite").parquet(_round_path(state_dir, r))
+        ).coalesce(1).write.mode("overwrite").parquet(round_path(state_dir, r))
         current = moved
         if stable:
             break
@@ -127,7 +129,7 @@ def run_kmeans(spark: SparkSession, points: DataFrame, state_dir: str,
 
 def kmeans_rounds(spark: SparkSession, state_dir: str) -> DataFrame:
     """``round, start_center, center, n_points, stable`` of every finished round under ``state_dir``."""
-    paths = [_round_path(state_dir, r) for r in _finished_rounds(spark, state_dir)]
+    paths = [round_path(state_dir, r) for r in finished_rounds(spark, state_dir)]
     columns = ROUND_COLUMNS + ", round int"
     saved = (spark.read.option("basePath", state_dir).schema(columns).parquet(*paths) if paths
              else spark.createDataFrame([], columns))
@@ -140,21 +142,3 @@ def kmeans_converged(spark: SparkSession, points: DataFrame, state_dir: str,
     last = run_kmeans(spark, points, state_dir, centers, max_rounds)
     return kmeans_rounds(spark, state_dir).where(F.col("round") == last).select(
         "center", "n_points", F.col("round").alias("rounds"))
-
-
-def _round_path(state_dir: str, r: int) -> str:
-    return f"{state_dir.rstrip('/')}/round={r:05d}"
-
-
-def _finished_rounds(spark: SparkSession, state_dir: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(state_dir)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    found = []
-    for st in fs.listStatus(hpath):
-        name = st.getPath().getName()
-        if name.startswith("round=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)

@@ -137,3 +137,24 @@ def approx_percentiles(values: DataFrame, value: str = "value",
     return est.select(F.explode(F.arrays_zip(probs.alias("p"), F.col("vals").alias("v"))).alias("z")).select(
         F.col("z.p").cast("double").alias("p"), F.col("z.v").cast(vtype).alias(value)
     )
+
+
+def group_outliers(rows: DataFrame, k: float = 5, group: str = "label", value: str = "value") -> DataFrame:
+    """``line_id, label, value, median, mad``: rows farther from their group's median than ``k`` times the mad.
+
+    The mad is the exact median of the distances of a group's values from its
+    median, repeated values included; where it is 0, every value but the
+    median lies out. Distances are kept doubled, as whole numbers, since a
+    median may end in one half. Both medians come from counts per value, by
+    rank, so no group is gathered or sorted in one task.
+    """
+    keyed = rows.where(F.col(group).isNotNull() & F.col(value).isNotNull())
+    counts = keyed.groupBy(F.col(group).alias("g"), F.col(value).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    middle = {"lo": F.expr("(total + 1) div 2"), "hi": F.expr("total div 2 + 1")}
+    twice = lambda found: (F.col("lo").cast("bigint") + F.col("hi").cast("bigint")).alias(found)
+    medians = _rank_values(counts, ["g"], middle).select("g", twice("median2")).checkpoint()
+    distance = F.abs(2 * F.col("value").cast("bigint") - F.col("median2"))
+    spread = counts.join(medians, "g").groupBy("g", "median2", distance.alias("value")).agg(F.sum("n").alias("n")).checkpoint()
+    limits = _rank_values(spread, ["g", "median2"], middle).select("g", "median2", twice("mad4")).checkpoint()
+    return keyed.join(limits, keyed[group] == limits["g"]).where(2 * distance > k * F.col("mad4")).select(
+        "line_id", group, value, (F.col("median2") / 2).alias("median"), (F.col("mad4") / 4).alias("mad"))

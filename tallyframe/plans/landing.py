@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators import calls as C
+from tallyframe.operators import files, images, network
 from tallyframe.operators import itemsets as I
 from tallyframe.operators import joins as J
 from tallyframe.operators import learning as L
@@ -111,6 +112,12 @@ def typed_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_typed_tables(spark, target, list(LANDING_TABLES))
 
 
+def delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered file with the first file of its table that has the same content."""
+    checkpoint_root(spark)
+    return files.delivered_files({name: lines(spark, data_dir, name) for name in LANDING_TABLES})
+
+
 # --- transactions -------------------------------------------------------------------
 
 def txn_item_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,6 +174,20 @@ def approx_group_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.approx_group_median(group_value_rows(spark, data_dir))
 
 
+def group_outliers(spark: SparkSession, data_dir: str, k: float = 5) -> DataFrame:
+    """Readings farther from their group's median than ``k`` times the group's median distance."""
+    checkpoint_root(spark)
+    return S.group_outliers(group_value_rows(spark, data_dir), k)
+
+
+def equalized_images(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the equalized images to ``target`` (or under the checkpoint folder); their lines as read back."""
+    target = target or f"{checkpoint_root(spark)}/equalized-{uuid.uuid4().hex}"
+    checkpoint_root(spark)
+    images.equalized_images(lines(spark, data_dir, "pixel_lines")).write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def pixel_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.dense_histogram(pixel_cells(spark, data_dir).select("value"))
 
@@ -255,6 +276,17 @@ def peak_concurrent_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.peak_concurrent_calls(_call_lines_as_read(spark, data_dir))
 
 
+def overlapping_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.overlapping_calls(distinct_calls(spark, data_dir))
+
+
+def subscriber_rank(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Rank of every number; rounds go under ``state_dir`` or the checkpoint folder."""
+    state = state_dir or f"{checkpoint_root(spark)}/ranks-{uuid.uuid4().hex}"
+    checkpoint_root(spark)
+    return network.subscriber_rank(spark, _call_lines_as_read(spark, data_dir), state)
+
+
 def late_call_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.late_call_lines(_call_lines_as_read(spark, data_dir, with_landed_at=True), dedupe=True)
 
@@ -332,6 +364,7 @@ def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint_root(spark)
     return I.approx_frequent_itemsets(_baskets(spark, data_dir), MIN_SUPPORT, 0.002)
 
 
