@@ -258,16 +258,20 @@ def maximal_itemsets(itemsets: DataFrame) -> DataFrame:
 def count_itemsets(baskets: DataFrame, itemsets: DataFrame, singles: DataFrame) -> DataFrame:
     """``items, freq``: in how many baskets each of the given itemsets stands, in one pass over the baskets.
 
-    An itemset is looked for only in baskets with its rarest item; ``singles``
-    (``items, freq``) tells which that is. Itemsets that no basket holds are left out.
+    Itemsets have two items or more, all of them in ``singles`` (``items, freq``).
+    One is looked for only in baskets with its two rarest items. Itemsets that
+    no basket holds are left out.
     """
     rarity = singles.select(F.col("items")[0].alias("item"), "freq")
-    keyed = itemsets.select("items", F.explode("items").alias("item")).join(rarity, "item").groupBy("items").agg(
-        F.min(F.struct("freq", "item"))["item"].alias("item")).checkpoint()
+    rarest = F.array_sort(F.collect_list(F.struct("freq", "item")))
+    keyed = itemsets.select("items", F.explode("items").alias("item")).join(rarity, "item").groupBy("items").agg(rarest.alias("r")).select(
+        "items", F.least(F.col("r")[0]["item"], F.col("r")[1]["item"]).alias("x"),
+        F.greatest(F.col("r")[0]["item"], F.col("r")[1]["item"]).alias("y")).checkpoint()
     if keyed.count() <= BROADCAST_LEVEL_ROWS:
         keyed = F.broadcast(keyed)
-    held = baskets.select(F.col("items").alias("basket"), F.explode(F.array_distinct("items")).alias("item")).join(keyed, "item").where(
-        F.size(F.array_except("items", "basket")) == 0)
+    pairs = _keep_items(baskets, singles, 2).select(F.col("items").alias("basket"), F.posexplode("items").alias("p", "x")).select(
+        "basket", "x", F.explode(F.slice("basket", F.col("p") + 2, F.size("basket"))).alias("y"))
+    held = pairs.join(keyed, ["x", "y"]).where((F.size("items") == 2) | (F.size(F.array_except("items", "basket")) == 0))
     return held.groupBy("items").agg(F.count(F.lit(1)).alias("freq"))
 
 

@@ -10,7 +10,7 @@ from tallyframe.sources.state import finished_rounds, round_path
 # Share of a number's rank that comes from the numbers that call it; every number gets an equal part of the rest.
 DAMPING = 0.85
 TOLERANCE = 5e-4
-ROUND_COLUMNS = "id bigint, rank double, step double, calls boolean"
+ROUND_COLUMNS = "id bigint, rank double, last double, step double, calls boolean"
 
 
 def call_network(calls: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -55,26 +55,24 @@ def subscriber_rank(spark: SparkSession, calls: DataFrame, state_dir: str, toler
     if not done:
         callers = links.select(F.col("caller_id").alias("id")).distinct().withColumn("calls", F.lit(True))
         first = F.lit((1 - DAMPING) / n)
-        numbers.join(callers, "id", "left").select("id", first.alias("rank"), first.alias("step"), F.coalesce("calls", F.lit(False)).alias("calls")) \
+        numbers.join(callers, "id", "left").select(
+            "id", first.alias("rank"), F.lit(0.0).alias("last"), first.alias("step"), F.coalesce("calls", F.lit(False)).alias("calls")) \
             .write.mode("overwrite").parquet(round_path(state_dir, 0))
     while True:
         ranks = spark.read.schema(ROUND_COLUMNS).parquet(round_path(state_dir, r))
-        if r:
-            before = spark.read.schema(ROUND_COLUMNS).parquet(round_path(state_dir, r - 1)).select("id", F.col("step").alias("last"))
-            ratio = ranks.join(before, "id").agg(F.max(F.try_divide("step", "last")), F.min(F.try_divide("step", "last"))).first()
-            high, low = ratio
-            if high < 1:
-                least, most = low / (1 - low), high / (1 - high)
-                missing = ranks.agg(F.max(F.col("step") / F.col("rank"))).first()[0] * (most - least) / 2
-                if missing <= tolerance:
-                    return ranks.join(numbers, "id").select("number", (F.col("rank") + F.col("step") * (most + least) / 2).alias("rank"))
-            # All steps to come together are worth no more than this, wherever they fall.
-            if DAMPING ** (r + 1) <= tolerance * (1 - DAMPING) / n:
-                return ranks.join(numbers, "id").select("number", "rank")
-        lost = ranks.agg(F.sum(F.when(~F.col("calls"), F.col("step")))).first()[0] or 0.0
+        growth = F.try_divide("step", "last")
+        high, low, largest, lost = ranks.agg(
+            F.max(growth), F.min(growth), F.max(F.col("step") / F.col("rank")), F.sum(F.when(~F.col("calls"), F.col("step")).otherwise(0.0))).first()
+        if high is not None and high < 1:
+            least, most = low / (1 - low), high / (1 - high)
+            if largest * (most - least) / 2 <= tolerance:
+                return ranks.join(numbers, "id").select("number", (F.col("rank") + F.col("step") * (most + least) / 2).alias("rank"))
+        # All steps to come together are worth no more than this, wherever they fall.
+        if DAMPING ** (r + 1) <= tolerance * (1 - DAMPING) / n:
+            return ranks.join(numbers, "id").select("number", "rank")
         passed = links.join(ranks.select(F.col("id").alias("caller_id"), "step"), "caller_id").groupBy(F.col("callee_id").alias("id")).agg(
             F.sum(F.col("step") * F.col("share")).alias("passed"))
         step = DAMPING * (F.coalesce("passed", F.lit(0.0)) + lost / n)
         r += 1
-        ranks.join(passed, "id", "left").select("id", (F.col("rank") + step).alias("rank"), step.alias("step"), "calls") \
+        ranks.join(passed, "id", "left").select("id", (F.col("rank") + step).alias("rank"), F.col("step").alias("last"), step.alias("step"), "calls") \
             .write.mode("overwrite").parquet(round_path(state_dir, r))
