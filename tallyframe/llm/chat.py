@@ -9,6 +9,7 @@ conversation that holds much of the table is never gathered in one task.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,9 +22,14 @@ ORDER = ("conv_id", "at_turn", "stage", "at_call", "turn")
 KINDS = {"object": dict, "array": list, "string": str, "boolean": bool, "null": type(None)}
 
 
+def writable(text: str) -> str:
+    """The text with halves of surrogate pairs, which no UTF-8 text can hold, as JSON escapes."""
+    return text.encode("utf-8", "backslashreplace").decode("utf-8")
+
+
 def canonical(value: object) -> str:
     """JSON with sorted keys and no spaces, the same for equal values."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return writable(json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False))
 
 
 def fits(value: object, kind: str) -> bool:
@@ -56,11 +62,25 @@ def faults(value: object, schema: dict, path: str = "arguments") -> list[str]:
     return found
 
 
+class TooLarge(ValueError):
+    """A number that a double cannot hold."""
+
+
 def _parse(text: str) -> object:
     def reject(constant: str) -> None:
         raise ValueError(constant)
 
-    return json.loads(text, parse_constant=reject)
+    def finite(number: str) -> float:
+        value = float(number)
+        if math.isinf(value):
+            raise TooLarge(number)
+        return value
+
+    def whole(number: str) -> int:
+        finite(number)
+        return int(number)
+
+    return json.loads(text, parse_constant=reject, parse_float=finite, parse_int=whole)
 
 
 def format_step(row: dict, schemas: dict[str, dict]) -> tuple[str, list[str]]:
@@ -74,10 +94,14 @@ def format_step(row: dict, schemas: dict[str, dict]) -> tuple[str, list[str]]:
     arguments: object = row["text"]
     try:
         arguments = _parse(row["text"] or "")
+    except TooLarge:
+        problems.append("arguments: number too large")
     except (ValueError, RecursionError):
         problems.append("arguments: not JSON")
     else:
         problems += faults(arguments, schemas[row["name"]]) if row["name"] in schemas else ["unknown tool"]
+        if any("\ud800" <= c <= "\udfff" for c in json.dumps(arguments, ensure_ascii=False)):
+            problems.append("arguments: half a surrogate pair")
     problems += [] if row["linked"] else ["no result"]
     return canonical({"role": "call", "call_id": row["call_id"], "name": row["name"], "arguments": arguments}), problems
 
@@ -88,7 +112,9 @@ def format_conversations(turns: DataFrame, schemas: dict[str, dict]) -> DataFram
     `turns` has conv_id, turn, role, text, tool_calls (CALLS, arguments as JSON text) and tool_call_id on
     the turns of role `tool`. Sorting by ORDER puts a conversation in sequence. A result without a call
     stays at its own turn; if calls share an id, the first one counts; repeated rows give repeated steps,
-    and a null id links to nothing. A message without text has null content.
+    and a null id links to nothing. A message without text has null content. Arguments that are not JSON, or
+    hold a number beyond the range of doubles, stay as text; half a surrogate pair is written as an escape.
+    All three are reported as problems of the step.
     """
     turns = turns.select(F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"), "role",
                          "text", F.col("tool_calls").cast(CALLS).alias("tool_calls"), "tool_call_id")
@@ -114,6 +140,6 @@ def format_conversations(turns: DataFrame, schemas: dict[str, dict]) -> DataFram
             formatted = [format_step(row, schemas) for row in batch.to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ORDER), pa.array([f[0] for f in formatted], pa.string()),
-                 pa.array([f[1] for f in formatted], pa.list_(pa.string()))], [*ORDER, "step", "problems"])
+                 pa.array([[*map(writable, f[1])] for f in formatted], pa.list_(pa.string()))], [*ORDER, "step", "problems"])
 
     return steps.mapInArrow(write, "conv_id long, at_turn long, stage int, at_call int, turn long, step string, problems array<string>")

@@ -171,15 +171,15 @@ def viterbi(scores: np.ndarray, per_text: np.ndarray, penalty: float = SWITCH_PE
 
     All texts advance together, one word a step, longest first, so that a step is a few array operations.
     """
-    path = np.zeros(len(scores), np.int8)
+    path = np.zeros(len(scores), np.int16)
     if not len(scores):
         return path
     order = np.argsort(-per_text, kind="stable")
     lengths = per_text[order]
     starts = (np.cumsum(per_text) - per_text)[order]
     active = np.searchsorted(-lengths, -np.arange(lengths[0]), "left")  # texts with more than so many words
-    came = np.zeros(scores.shape, np.int8)
-    own = np.arange(scores.shape[1], dtype=np.int8)
+    came = np.zeros(scores.shape, np.int16)
+    own = np.arange(scores.shape[1], dtype=np.int16)
     best = scores[starts[:active[0]]].copy()
     for step in range(1, len(active)):
         best = best[:active[step]]

@@ -33,3 +33,16 @@ def test_steps_follow_their_dependencies(spark):
 def test_schema_faults(value, n):
     assert len(chat.faults(value, SCHEMAS["add"])) == n
     assert json.loads(chat.canonical(value)) == value
+
+
+def test_any_argument_text_gives_a_step(spark):
+    texts = ['{"a": [1e999]}', '{"a": [], "how": "\\ud83d"}', '{"\\ud800": 1, "a": []}', "[" * 100_000, "9" * 5000, '{"a": [1e400, NaN]}', "-1e999", '"\\ud83d\\ude00"', None]
+    rows = [(i, 0, "assistant", None, [("x", "add", t)], None) for i, t in enumerate(texts)]
+    turns = spark.createDataFrame(rows, f"conv_id long, turn int, role string, text string, tool_calls {chat.CALLS}, tool_call_id string")
+    steps = {s.conv_id: s for s in chat.format_conversations(turns, SCHEMAS).where("stage = 1").collect()}
+    large, half, bad = "arguments: number too large", "arguments: half a surrogate pair", "arguments: not JSON"
+    assert [steps[i].problems[0] for i in (0, 3, 4, 5, 6, 7, 8)] == [large, bad, large, large, large, "arguments: not object", bad]
+    assert steps[1].problems == ["arguments.how: not allowed", half, "no result"]
+    assert steps[2].problems == ["arguments.\\ud800: unknown", half, "no result"]
+    assert json.loads(steps[1].step)["arguments"] == {"a": [], "how": "\ud83d"}
+    assert json.loads(steps[0].step)["arguments"] == texts[0]

@@ -25,6 +25,13 @@ def test_viterbi_finds_the_best_path():
         assert np.isclose(worth(own, path[start:start + n]), best, atol=1e-5)
 
 
+def test_many_languages_keep_their_numbers():
+    scores = np.full((6, 200), -9, np.float32)
+    wanted = [199, 199, 130, 130, 7, 128]
+    scores[np.arange(6), wanted] = 0
+    assert language.viterbi(scores, np.array([5, 1]), penalty=0.7).tolist() == wanted
+
+
 def test_mixed_texts_get_spans(spark, odd_docs, no_docs):
     turn = random.Random(3)
     rows = [(i, sentence(lang, 30, turn), lang) for i, lang in enumerate(list(ENDINGS) * 20)] + [(99, None, "aa"), (98, "x", None)]
