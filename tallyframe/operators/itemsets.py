@@ -16,10 +16,11 @@ checked by counting before anything is broadcast.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -255,12 +256,12 @@ def maximal_itemsets(itemsets: DataFrame) -> DataFrame:
     return itemsets.join(covered, "items", "left_anti")
 
 
-def count_itemsets(baskets: DataFrame, itemsets: DataFrame, singles: DataFrame) -> DataFrame:
+def count_itemsets(baskets: DataFrame, itemsets: DataFrame, singles: DataFrame, weight: Column | None = None) -> DataFrame:
     """``items, freq``: in how many baskets each of the given itemsets stands, in one pass over the baskets.
 
     Itemsets have two items or more, all of them in ``singles`` (``items, freq``).
     One is looked for only in baskets with its two rarest items. Itemsets that
-    no basket holds are left out.
+    no basket holds are left out. ``weight``, an expression over the array ``basket``, is summed as ``most``.
     """
     rarity = singles.select(F.col("items")[0].alias("item"), "freq")
     rarest = F.array_sort(F.collect_list(F.struct("freq", "item")))
@@ -269,10 +270,13 @@ def count_itemsets(baskets: DataFrame, itemsets: DataFrame, singles: DataFrame)
         F.greatest(F.col("r")[0]["item"], F.col("r")[1]["item"]).alias("y")).checkpoint()
     if keyed.count() <= BROADCAST_LEVEL_ROWS:
         keyed = F.broadcast(keyed)
-    pairs = _keep_items(baskets, singles, 2).select(F.col("items").alias("basket"), F.posexplode("items").alias("p", "x")).select(
-        "basket", "x", F.explode(F.slice("basket", F.col("p") + 2, F.size("basket"))).alias("y"))
+    sums = [] if weight is None else [F.sum("weight").alias("most")]
+    cut = _keep_items(baskets, singles, 2).select(F.col("items").alias("basket"))
+    cut = cut if weight is None else cut.withColumn("weight", weight)
+    pairs = cut.select("*", F.posexplode("basket").alias("p", "x")).select(
+        *cut.columns, "x", F.explode(F.slice("basket", F.col("p") + 2, F.size("basket"))).alias("y"))
     held = pairs.join(keyed, ["x", "y"]).where((F.size("items") == 2) | (F.size(F.array_except("items", "basket")) == 0))
-    return held.groupBy("items").agg(F.count(F.lit(1)).alias("freq"))
+    return held.groupBy("items").agg(F.count(F.lit(1)).alias("freq"), *sums)
 
 
 def next_candidates(frequent: DataFrame) -> DataFrame:
@@ -286,6 +290,39 @@ def next_candidates(frequent: DataFrame) -> DataFrame:
     return smaller.join(known, "sub").groupBy("items").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == F.size("items")).select("items")
 
 
+def high_value_itemsets(baskets: DataFrame, item_cost: Callable[[Column], Column], min_share: float) -> DataFrame:
+    """``items, freq, value``: itemsets worth at least ``min_share`` of all items of all baskets.
+
+    An itemset's value is the number of baskets that hold it times the summed
+    cost of its items. That may grow with a further item, so itemsets are
+    pruned by a bound that can not: what all promising items together cost in
+    the baskets that hold the set. Sets grow item by item as long as their
+    bound reaches the limit.
+    """
+    share = check_support(min_share)
+    if share == 0:
+        raise ValueError("min_share must be above 0")
+    cost = lambda items: F.aggregate(items, F.lit(0).cast("decimal(38,1)"), lambda s, x: (s + item_cost(x)).cast("decimal(38,1)"))
+    total = baskets.agg(F.sum(cost(F.col("items")))).first()[0]
+    if total is None:
+        return baskets.sparkSession.createDataFrame([], "items array<string>, freq bigint, value double")
+    limit = F.lit(share * total)
+
+    def singles_of(rows: DataFrame) -> DataFrame:
+        return rows.select(F.explode("items").alias("item"), cost(F.col("items")).alias("most")).groupBy("item").agg(
+            F.count(F.lit(1)).alias("freq"), F.sum("most").alias("most")).where(F.col("most") >= limit).select(F.array("item").alias("items"), "freq", "most")
+
+    # Without the items that can be in no valuable set, the baskets cost less, and more items fall away.
+    kept = _keep_items(baskets, singles_of(baskets).checkpoint(), 1).checkpoint()
+    singles = singles_of(kept).checkpoint()
+    level, found = singles, singles
+    while not level.isEmpty():
+        level = count_itemsets(kept, next_candidates(level), singles, cost(F.col("basket"))).where(F.col("most") >= limit).checkpoint()
+        found = found.union(level)
+    worth = F.col("freq") * cost(F.col("items"))
+    return found.where(worth >= limit).select("items", "freq", worth.cast("double").alias("value"))
+
+
 def sample_size(min_support: float, slack: float) -> int:
     """Baskets after which an itemset at the support falls ``slack`` short of it once in a thousand samples (Chernoff)."""
     return math.ceil(2 * float(min_support) / slack**2 * math.log(1000)) if slack > 0 else 2**63

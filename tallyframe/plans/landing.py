@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators import calls as C
-from tallyframe.operators import files, images, network
+from tallyframe.operators import files, images, network, sequences
 from tallyframe.operators import itemsets as I
 from tallyframe.operators import joins as J
 from tallyframe.operators import learning as L
@@ -164,6 +164,11 @@ def order_item_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFram
     return I.frequent_itemsets(T.txn_baskets(_orders(spark, data_dir)), MIN_SUPPORT)
 
 
+def purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint_root(spark)
+    return sequences.purchase_sequences(_orders(spark, data_dir), MIN_SUPPORT)
+
+
 # --- grouped readings and pixels -------------------------------------------------------
 
 def group_mean_median(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -368,6 +373,12 @@ def approx_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.approx_frequent_itemsets(_baskets(spark, data_dir), MIN_SUPPORT, 0.002)
 
 
+def high_value_itemsets(spark: SparkSession, data_dir: str, min_share: float = 0.02) -> DataFrame:
+    """Itemsets that make up at least ``min_share`` of what all baskets cost."""
+    checkpoint_root(spark)
+    return I.high_value_itemsets(_baskets(spark, data_dir), T.item_cost, min_share)
+
+
 def _mined_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent itemsets, written to the checkpoint folder for results that read them several times."""
     checkpoint_root(spark)
