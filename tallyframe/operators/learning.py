@@ -61,9 +61,8 @@ def score_flags(calls: DataFrame, model_path: str) -> DataFrame:
                          F.when(F.col("prediction") >= 0.5, F.lit("1")).otherwise(F.lit("0")).alias("predicted"))
 
 
-def std_flag_classifier(calls: DataFrame, model_path: str, holdout_digit: int = 0) -> DataFrame:
-    """Fit and save the flag model, then score the held-out calls with flag '0' or '1'."""
-    fit_flag_model(calls, model_path, holdout_digit)
+def score_held_out(calls: DataFrame, model_path: str, holdout_digit: int = 0) -> DataFrame:
+    """Score the calls with flag '0' or '1' that the saved model did not learn from."""
     return score_flags(calls.where(F.col("flag").isin("0", "1") & _held_out(holdout_digit)), model_path)
 
 

@@ -13,6 +13,7 @@ Parameters carry the defaults the jobs are run with.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +29,10 @@ from tallyframe.operators import sketches as K
 from tallyframe.operators import stats as S
 from tallyframe.operators import transactions as T
 from tallyframe.plans.ingest import read_typed_tables, write_typed_tables
-from tallyframe.session import checkpoint_root, path_exists
+from tallyframe.session import checkpoint_root, lasting_root, path_exists
 from tallyframe.sources import readers as R
 from tallyframe.sources.lines import load_line_table
+from tallyframe.sources.state import finished_rounds, round_path
 
 LANDING_TABLES = ("order_item_lines", "basket_lines", "group_value_lines", "point_lines",
                   "pixel_lines", "call_lines", "food_lines")
@@ -300,17 +302,43 @@ def approx_distinct_callees(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.approx_distinct_callees(_call_lines_as_read(spark, data_dir), dedupe=True)
 
 
+def _fit_flag_model(spark: SparkSession, data_dir: str, model_dir: str | None) -> str:
+    """Fit the flag model to a new folder and return its path; one under the checkpoint folder is noted as the data's latest."""
+    root = lasting_root(spark)
+    path = model_dir or f"{root}/flag-model-{uuid.uuid4().hex}"
+    L.fit_flag_model(_calls(spark, data_dir), path)
+    if not model_dir:
+        name = _flag_model_name(data_dir)
+        last = finished_rounds(spark, root, name)[-1:] or [0]
+        spark.createDataFrame([(path,)], "path string").coalesce(1).write.parquet(round_path(root, last[0] + 1, name))
+    return path
+
+
+def _flag_model_name(data_dir: str) -> str:
+    return "flag-model-of-" + hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+
+
+def _saved_flag_model(spark: SparkSession, data_dir: str, model_dir: str | None) -> str | None:
+    """The model in ``model_dir``, or the one last fitted for the data folder, if there is one."""
+    if model_dir:
+        return model_dir if path_exists(spark, model_dir) else None
+    root, name = lasting_root(spark), _flag_model_name(data_dir)
+    saved = finished_rounds(spark, root, name)
+    return spark.read.parquet(round_path(root, saved[-1], name)).first()["path"] if saved else None
+
+
 def std_flag_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fit (and save) the flag model on calls whose line_id does not end in 0; score the rest."""
-    path = model_dir or f"{checkpoint_root(spark)}/flag-model-{uuid.uuid4().hex}"
-    return L.std_flag_classifier(_calls(spark, data_dir), path)
+    return L.score_held_out(_calls(spark, data_dir), _fit_flag_model(spark, data_dir, model_dir))
 
 
 def std_flag_scoring(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Predict every call's flag with the model saved in ``model_dir``; it is fitted first only where none is."""
-    path = model_dir or f"{checkpoint_root(spark)}/flag-model-{uuid.uuid4().hex}"
-    if not path_exists(spark, path):
-        L.fit_flag_model(_calls(spark, data_dir), path)
+    """Predict every call's flag with the saved model; it is fitted first only where none is saved yet.
+
+    Without ``model_dir`` that is the model last fitted for this data folder, also by an earlier
+    session with the same ``spark.checkpoint.dir``.
+    """
+    path = _saved_flag_model(spark, data_dir, model_dir) or _fit_flag_model(spark, data_dir, model_dir)
     return L.score_flags(_calls(spark, data_dir), path)
 
 

@@ -53,6 +53,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or root).rstrip("/")
 
 
+def lasting_root(spark: SparkSession) -> str:
+    """Where jobs keep what later sessions read again: the folder that ``spark.checkpoint.dir`` names.
+
+    Spark gives each session a checkpoint folder of its own below it; that one serves where none is named.
+    """
+    return (spark.sparkContext.getConf().get("spark.checkpoint.dir") or checkpoint_root(spark)).rstrip("/")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on its (Hadoop-compatible) file system."""
     jvm = spark.sparkContext._jvm
