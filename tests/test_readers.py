@@ -87,20 +87,20 @@ def test_call_records(spark):
 
 def test_food_readings(spark):
     lines = make_lines(spark, [
-        "FoodPrice Pizza 8", "  FoodPrice Pasta 12", "FoodQuantity Pizza  3", "FoodPrice Cake\t-1",
-        "FoodPrice Cake null", "FoodRating Pizza 5", "FoodQuantity Sushi 1 extra", "FoodPrice Soup 12.5 ",
-        "FoodQuantity Pizza 4\r",
+        "FoodPrice Laksa 88", "  FoodPrice Pasta 12", "FoodQuantity Laksa  36", "FoodPrice Cake\t-1",
+        "FoodPrice Cake null", "FoodRating Laksa 5", "FoodQuantity Sushi 1 extra", "FoodPrice Soup 12.5 ",
+        "FoodQuantity Laksa 47\r",
     ])
     tagged = _rows(R.food_tagged_rows(lines), "line_id", "tag", "key", "value")
     assert (2, "FoodPrice", "Pasta", "12") in tagged
-    assert (3, "FoodQuantity", "Pizza", "3") in tagged
-    assert (6, "FoodRating", "Pizza", "5") in tagged
+    assert (3, "FoodQuantity", "Laksa", "36") in tagged
+    assert (6, "FoodRating", "Laksa", "5") in tagged
     assert all(t[0] != 7 for t in tagged)
     ints = _rows(R.food_int_rows(lines), "line_id", "value")
-    assert ints == [(1, 8), (3, 3), (4, -1), (6, 5), (9, 4)]
+    assert ints == [(1, 88), (3, 36), (4, -1), (6, 5), (9, 47)]
     spaced = _rows(R.food_space_rows(lines), "line_id", "key", "value")
-    assert (3, "Pizza", "") in spaced            # a doubled space shifts fields
-    assert (9, "Pizza", "4\r") in spaced         # CR stays in the value
+    assert (3, "Laksa", "") in spaced            # a doubled space shifts fields
+    assert (9, "Laksa", "47\r") in spaced         # CR stays in the value
     assert (2, "", "FoodPrice") in spaced        # leading spaces give empty tag and key
 
 

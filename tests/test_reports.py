@@ -70,19 +70,21 @@ def test_histogram_and_caller_reports(spark, scratch):
 
 
 def test_join_reports(spark, scratch):
+    # Made-up menus: a dish without a quantity, one without a price, one that is repriced and counted again in another file.
     src = write_files(f"{scratch}/food", {
-        "1.txt": "FoodPrice Pizza 8\nFoodQuantity Pizza 3\nFoodPrice Cake 5\nFoodQuantity Pizza 4\nFoodPrice Pizza 9\n",
-        "2.txt": "FoodQuantity Burger 5\n",
+        "1.txt": "FoodQuantity Borscht 120\nFoodPrice Ramen 31\nFoodQuantity Ramen 17\nFoodPrice Arepa 70\nFoodPrice Ramen -1\n",
+        "2.txt": "FoodQuantity Ramen 60\nFoodPrice Dosa 46\nFoodQuantity Dosa 25\n",
     })
     RP.food_left_join_report(spark, src, f"{scratch}/left")
-    assert report_lines(f"{scratch}/left") == ["Cake 5 \t", "Pizza 9 4\t"]
+    assert report_lines(f"{scratch}/left") == ["Arepa 70 \t", "Dosa 46 25\t", "Ramen -1 60\t"]
     RP.food_right_join_report(spark, src, f"{scratch}/right")
-    assert report_lines(f"{scratch}/right") == ["Burger\tnull\t5", "Pizza\t8\t3", "Pizza\t8\t4"] or \
-        report_lines(f"{scratch}/right") == ["Burger\tnull\t5", "Pizza\t8\t4", "Pizza\t8\t3"]
+    right = report_lines(f"{scratch}/right")
+    assert sorted(right) == ["Borscht\tnull\t120", "Dosa\t46\t25", "Ramen\t31\t17", "Ramen\t31\t60"]
+    assert [line.split("\t")[0] for line in right] == ["Borscht", "Dosa", "Ramen", "Ramen"]
     RP.food_inner_join_report(spark, src, f"{scratch}/inner")
-    assert report_lines(f"{scratch}/inner") == ["Pizza 9 4"]
+    assert report_lines(f"{scratch}/inner") == ["Dosa 46 25", "Ramen -1 60"]
     RP.food_full_join_report(spark, src, f"{scratch}/full")
-    assert report_lines(f"{scratch}/full") == ["Burger\tnull\t5", "Cake\t5\tnull", "Pizza\t9\t4"]
+    assert report_lines(f"{scratch}/full") == ["Arepa\t70\tnull", "Borscht\tnull\t120", "Dosa\t46\t25", "Ramen\t-1\t60"]
 
 
 def test_itemset_report_round_trip_and_overwrite(spark, scratch):
@@ -143,9 +145,9 @@ def test_scan_order_follows_file_name_then_position(spark, scratch):
 def test_food_reports_take_last_in_file_name_order(spark, scratch):
     # Made-up menu files; the later-named one is larger, so split packing reads it first.
     filler = "".join(f"FoodRating Dish{i} {i}\n" for i in range(200))
-    src = write_files(f"{scratch}/menus", {"a.txt": "FoodPrice Pizza 8\nFoodQuantity Pizza 1\n",
-                                           "b.txt": filler + "FoodPrice Pizza 9\nFoodQuantity Pizza 2\n"})
+    src = write_files(f"{scratch}/menus", {"a.txt": "FoodPrice Tagine 52\nFoodQuantity Tagine 14\n",
+                                           "b.txt": filler + "FoodPrice Tagine 57\nFoodQuantity Tagine 15\n"})
     RP.food_full_join_report(spark, src, f"{scratch}/full")
-    assert report_lines(f"{scratch}/full") == ["Pizza\t9\t2"]
+    assert report_lines(f"{scratch}/full") == ["Tagine\t57\t15"]
     RP.food_right_join_report(spark, src, f"{scratch}/right")
-    assert sorted(report_lines(f"{scratch}/right")) == ["Pizza\t8\t1", "Pizza\t8\t2"]
+    assert sorted(report_lines(f"{scratch}/right")) == ["Tagine\t52\t14", "Tagine\t52\t15"]
