@@ -10,7 +10,9 @@ code compress well; random key material does not.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import zstandard
@@ -34,6 +36,8 @@ TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 REACH = 48        # a candidate starts at most so many characters after the sensitive word
 CONTEXT = 512     # characters before the candidate that the compressor has seen
 MIN_NOVELTY = 0.7  # compressed bytes added for each character of the candidate
+WORDY_NOVELTY = 0.9  # the same for candidates without a digit: joined words reach 0.88, random letters about 0.98
+DIGIT = re.compile("[0-9]")
 
 # Common identifiers and phrases of code, configuration and logs.
 IDENTIFIERS = """
@@ -71,21 +75,29 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 def novel_spans(text: str, meter: NoveltyMeter, taken: list[tuple[int, int, int]],
                 min_novelty: float = MIN_NOVELTY) -> list[tuple[int, int, int]]:
-    """Incompressible tokens shortly after a sensitive word that no other span touches."""
-    found: dict[int, int] = {}
-    for word in SENSITIVE_WORD.finditer(text):
-        for m in TOKEN.finditer(text, word.end()):
-            if m.start() > word.end() + REACH:
+    """Incompressible tokens shortly after a sensitive word that no other span touches.
+
+    Each sensitive word answers for the text up to the next one, so a text is read once however
+    many there are.
+    """
+    found = []
+    taken = sorted(taken)
+    starts = [start for start, _, _ in taken]
+    furthest = list(accumulate((end for _, _, end in taken), max))
+    after = [word.end() for word in SENSITIVE_WORD.finditer(text)]
+    before_next = [word.start() for word in SENSITIVE_WORD.finditer(text)][1:] + [len(text)]
+    for begin, stop in zip(after, before_next):
+        for m in TOKEN.finditer(text, begin, stop):
+            if m.start() > begin + REACH:
                 break
-            token = m.group()
-            if m.start() in found or not (re.search("[0-9]", token) and re.search("[A-Za-z]", token)):
-                continue
-            if any(start < m.end() and m.start() < end for start, _, end in taken):
+            earlier = bisect_left(starts, m.end())
+            if earlier and furthest[earlier - 1] > m.start():
                 continue
             before = text[max(0, m.start() - CONTEXT): m.start()]
-            if meter.added_bytes(before, token) >= min_novelty * len(token):
-                found[m.start()] = m.end()
-    return [(start, 3, end) for start, end in found.items()]
+            least = min_novelty if DIGIT.search(m.group()) else max(min_novelty, WORDY_NOVELTY)
+            if meter.added_bytes(before, m.group()) >= least * len(m.group()):
+                found.append((m.start(), 3, m.end()))
+    return found
 
 
 def spans_of(text: str, meter: NoveltyMeter, min_novelty: float = MIN_NOVELTY) -> list[tuple[int, int, int]]:
