@@ -30,8 +30,8 @@ RANK = 256
 PASSES = 2     # power iterations
 MIN_WORDS = 8  # shorter items say too little to be recognised
 
-MIN_KNOWN = 0.25   # share of a stretch's weight in words that some item has; others are not projected
 MIN_COSINE = 0.42
+MIN_KNOWN = MIN_COSINE ** 2  # share of a stretch's weight in words that some item has; with less, a stretch of different words cannot pass
 MIN_KEPT = 0.9     # length that a passage keeps in the latent space; others are also compared word by word
 MAX_LIGHT = 0.02   # share of a passage's squared length in its lightest words, which that comparison leaves out
 MIN_COMMON = 0.6
