@@ -195,6 +195,12 @@ def equalized_images(spark: SparkSession, data_dir: str, target: str | None = No
     return spark.read.parquet(target)
 
 
+def image_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The connected bright areas of every image."""
+    checkpoint_root(spark)
+    return images.image_regions(lines(spark, data_dir, "pixel_lines"))
+
+
 def pixel_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.dense_histogram(pixel_cells(spark, data_dir).select("value"))
 
