@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    DateType,
     DecimalType,
     IntegerType,
     LongType,
@@ -38,7 +39,7 @@ from pyspark.sql.types import (
 _TYPES = {
     "bigint": LongType(), "int": IntegerType(), "string": StringType(), "timestamp": TimestampType(),
     "timestamp_ntz": TimestampNTZType(), "decimal(38,1)": DecimalType(38, 1),
-    "array<string>": ArrayType(StringType()),
+    "array<string>": ArrayType(StringType()), "date": DateType(),
 }
 
 
@@ -54,6 +55,7 @@ from tallyframe.operators import calls as C
 from tallyframe.operators import stats as S
 from tallyframe.operators import transactions as T
 from tallyframe.sources import readers as R
+from tallyframe.streaming.alerts import ALERT_ROW, ALERT_STATE, alert_once
 from tallyframe.streaming.tables import compact, read_changes, read_latest, read_sums, write_changes
 
 LINE_SCHEMA = _schema("line_id bigint, file_name string, landed_at timestamp, line string")
@@ -324,6 +326,42 @@ def read_late_calls(spark: SparkSession, target_dir: str) -> DataFrame:
     return read_changes(spark, f"{target_dir.rstrip('/')}/late", LATE_CALLS)
 
 
+# --- alerts on numbers that run several calls at once ---------------------------------------------
+
+ALERTS = _schema("caller string, call_date date, alerted_at timestamp")
+
+
+def busy_caller_alerts(spark: SparkSession, landing_dir: str, target_dir: str, checkpoint_dir: str, limit: int = 2,
+                       days_open: int = 14, files_per_batch: int = FILES_PER_BATCH, available_now: bool = True):
+    """Append an alert when a caller is first seen to run ``limit`` calls at once on a day.
+
+    A call runs from its start up to, not including, its end; copies of a call
+    count once, and calls that land more than ``days_open`` days after their
+    start are ignored. State is kept for each caller and day, so a busy number
+    is spread over its days, and dropped once no call of the day can land any
+    more. Files may land out of order by up to ``days_open`` days.
+    """
+    calls = R.call_records(landing_stream(spark, landing_dir, files_per_batch), with_landed_at=True, dedupe=False)
+    seconds = lambda c: F.expr(f"({c} - timestamp_ntz'1970-01-01 00:00:00') div interval '1' second")
+    timed = calls.where("end_ts > start_ts").select(
+        "caller", "landed_at", F.unix_micros("landed_at").alias("landed"), seconds("start_ts").alias("start"), seconds("end_ts").alias("end"),
+        F.sha2(F.to_json(F.struct("callee", "start_ts", "end_ts", "flag")), 256).alias("call"))
+    in_time = timed.where(F.col("landed") <= (F.col("start") + days_open * 86400) * 1_000_000)
+    # The part of each call that falls on each of its days.
+    day = F.col("day")
+    by_day = in_time.withColumn("day", F.explode(F.expr("sequence(cast(floor(start / 86400) as int), cast(floor((end - 1) / 86400) as int))"))) \
+        .withColumn("start", F.greatest("start", day.cast("long") * 86400)).withColumn("end", F.least("end", (day.cast("long") + 1) * 86400))
+    alerts = by_day.withWatermark("landed_at", f"{days_open} days").groupBy("caller", "day").applyInPandasWithState(
+        alert_once(limit, days_open), ALERT_ROW, ALERT_STATE, "append", "EventTimeTimeout")
+    sink = _upsert_sink(target_dir, lambda b: b.select("caller", F.date_from_unix_date("day").alias("call_date"),
+                                                       F.timestamp_micros("landed").alias("alerted_at")))
+    return _start(alerts, sink, checkpoint_dir, "append", available_now, "busy_caller_alerts")
+
+
+def read_busy_caller_alerts(spark: SparkSession, target_dir: str) -> DataFrame:
+    return read_changes(spark, target_dir, ALERTS).drop("batch")
+
+
 # Target table of each job: schema, key columns, whether values add up, and subfolder.
 _TARGETS = {
     "heavy_std_callers": (CALLER_TOTALS, ["caller"], False, None),
