@@ -31,7 +31,7 @@ PASSES = 2     # power iterations
 MIN_WORDS = 8  # shorter items say too little to be recognised
 
 MIN_COSINE = 0.42
-MIN_KNOWN = MIN_COSINE ** 2  # share of a stretch's weight in words that some item has; with less, a stretch of different words cannot pass
+ROUNDING = 1e-4  # sums of single-precision products may be off by this share
 MIN_KEPT = 0.9     # length that a passage keeps in the latent space; others are also compared word by word
 MAX_LIGHT = 0.02   # share of a passage's squared length in its lightest words, which that comparison leaves out
 MIN_COMMON = 0.6
@@ -54,6 +54,7 @@ class BenchmarkIndex:
     entries: np.ndarray   # where the entries of each word of items begin, and the end
     entry_of: np.ndarray  # position in `rare`
     entry_weights: np.ndarray
+    reach: np.ndarray     # the most that each word of items adds to a stretch's product with any passage
 
 
 def bins_of(hashes: np.ndarray) -> np.ndarray:
@@ -165,9 +166,19 @@ def index_benchmark(benchmark: DataFrame, docs: DataFrame, item_col: str = "item
     kept = np.linalg.norm(passages, axis=1)
     passages /= np.maximum(kept, 1e-9)[:, None]
     rare = np.flatnonzero(kept < MIN_KEPT)
+    basis, passages = (basis * weights[known, None]).astype(np.float32), passages.astype(np.float32)
+    entries = word_entries(rare, row, places[column], value, weights[known])
     return BenchmarkIndex(rows[0].column("doc_id").to_numpy(), tuple(np.split(words.hashes, words.firsts[1:-1])), weights, places,
-                          (basis * weights[known, None]).astype(np.float32), passages.astype(np.float32), owners,
-                          rare, *word_entries(rare, row, places[column], value, weights[known]))
+                          basis, passages, owners, rare, *entries, word_reach(basis, passages, *entries))
+
+
+def word_reach(basis: np.ndarray, passages: np.ndarray, entries: np.ndarray, entry_of: np.ndarray, entry_weights: np.ndarray) -> np.ndarray:
+    """For each word of items the largest product with a passage, in the latent space or over words; never below zero."""
+    reach = np.zeros(len(basis))
+    for first in range(0, len(passages), 1024):
+        np.maximum(reach, (basis @ passages[first: first + 1024].T).max(axis=1), out=reach)
+    np.maximum.at(reach, np.repeat(np.arange(len(basis)), np.diff(entries)), entry_weights)
+    return reach
 
 
 def word_entries(rare: np.ndarray, row: np.ndarray, place: np.ndarray, value: np.ndarray,
@@ -236,7 +247,10 @@ def leaks_in(words: HashedWords, index: BenchmarkIndex) -> dict[int, dict[int, t
         return sums[after] - sums[:-1]
 
     mass = over_stretch(weight)
-    chosen = np.flatnonzero(over_stretch(weight * is_known) >= MIN_KNOWN * mass)
+    # What the words of a stretch can reach together bounds its cosine with every passage; the rest need no projection.
+    reach = np.zeros(len(bins))
+    reach[is_known] = index.reach[index.places[bins[is_known]]]
+    chosen = np.flatnonzero(over_stretch(reach) >= (1 - ROUNDING) * MIN_COSINE * np.sqrt(np.maximum(mass, 0)))
     known = np.flatnonzero(is_known)
     place = index.places[bins[known]]
     begin = np.searchsorted(known, block_start[chosen])
