@@ -13,6 +13,7 @@ Parameters carry the defaults the jobs are run with.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import uuid
 
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators import calls as C
-from tallyframe.operators import files, images, network, sequences
+from tallyframe.operators import files, forecast, images, network, prices, sequences
 from tallyframe.operators import itemsets as I
 from tallyframe.operators import joins as J
 from tallyframe.operators import learning as L
@@ -300,6 +301,12 @@ def subscriber_rank(spark: SparkSession, data_dir: str, state_dir: str | None =
     return network.subscriber_rank(spark, _call_lines_as_read(spark, data_dir), state)
 
 
+def call_load_forecast(spark: SparkSession, data_dir: str, origin: dt.datetime = dt.datetime(2023, 3, 25)) -> DataFrame:
+    """Calls in each hour of the week from ``origin`` on, as forecast from earlier calls and as they were."""
+    checkpoint_root(spark)
+    return forecast.forecast_calls(_call_lines_as_read(spark, data_dir), origin)
+
+
 def late_call_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.late_call_lines(_call_lines_as_read(spark, data_dir, with_landed_at=True), dedupe=True)
 
@@ -374,6 +381,17 @@ def food_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.food_revenue(R.food_int_rows(lines(spark, data_dir, "food_lines")))
 
 
+def food_price_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write every dish's prices over time to ``target`` (or under the checkpoint folder); the rows as read back."""
+    target = target or f"{checkpoint_root(spark)}/price-history-{uuid.uuid4().hex}"
+    checkpoint_root(spark)
+    food = lines(spark, data_dir, "food_lines")
+    resends = files.delivered_files({"food_lines": food}).where("file_name != original_file")
+    rows = R.food_int_rows(food, keep=("file_name", "landed_at")).where(F.col("tag") == J.PRICE_TAG)
+    prices.price_history(rows, resends).write.parquet(target)
+    return spark.read.parquet(target)
+
+
 # --- itemsets -----------------------------------------------------------------------------
 
 def basket_total(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -245,15 +245,15 @@ def food_tagged_rows(lines: DataFrame) -> DataFrame:
     return _accepted(parse_food(lines), ["line_id", "landed_at", "tag", "key", "value"], dedupe=False)
 
 
-def food_int_rows(lines: DataFrame) -> DataFrame:
-    """The integer reading of food lines: ``line_id, tag, key, value int``.
+def food_int_rows(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The integer reading of food lines: ``line_id, tag, key, value int``, and the columns of the line table in ``keep``.
 
     The untrimmed line is split on runs of white space without trailing empty
     fields, so leading white space loses the line; exactly 3 fields, each
     trimmed; the value must be a strict 32-bit integer (-1 is a value).
     """
     f = split_fields("line", WHITESPACE_CHARS)
-    extra = _order_columns(lines)
+    extra = [*_order_columns(lines), *keep]
     return (
         lines.select("line_id", *extra, f.alias("f"))
         .where(F.size("f") == 3)
