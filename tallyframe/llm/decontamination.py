@@ -8,6 +8,7 @@ so passages it represents poorly are also compared word by word over an index of
 A candidate counts as a leak if the longest common subsequence
 of words covers most of the item, and also most of its answer, the part that ends it. So reworded
 or interrupted copies are found, and texts that only share a topic are not.
+Items too short for that are looked up whole, word for word.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ WINDOW = 32    # words of a passage
 STRIDE = 8     # words between the stretches compared
 RANK = 256
 PASSES = 2     # power iterations
-MIN_WORDS = 8  # shorter items say too little to be recognised
+MIN_WORDS = 8  # shorter items say too little to be recognised in other words; they are found word for word
+MIN_DROPPED = 5  # even shorter ones stand in many texts by chance, so they are reported but drop no document
 
 MIN_COSINE = 0.42
 ROUNDING = 1e-4  # sums of single-precision products may be off by this share
@@ -54,6 +56,7 @@ class BenchmarkIndex:
     entries: np.ndarray   # where the entries of each word of items begin, and the end
     entry_of: np.ndarray  # position in `rare`
     entry_weights: np.ndarray
+    short: dict[int, tuple[np.ndarray, np.ndarray]]  # by number of words: sorted hashes of whole short items, and their positions
     reach: np.ndarray     # the most that each word of items adds to a stretch's product with any passage
 
 
@@ -169,7 +172,44 @@ def index_benchmark(benchmark: DataFrame, docs: DataFrame, item_col: str = "item
     basis, passages = (basis * weights[known, None]).astype(np.float32), passages.astype(np.float32)
     entries = word_entries(rare, row, places[column], value, weights[known])
     return BenchmarkIndex(rows[0].column("doc_id").to_numpy(), tuple(np.split(words.hashes, words.firsts[1:-1])), weights, places,
-                          basis, passages, owners, rare, *entries, word_reach(basis, passages, *entries))
+                          basis, passages, owners, rare, *entries, short_items(words), word_reach(basis, passages, *entries))
+
+
+def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """One hash for each run of `size` words, in order."""
+    n = max(0, len(hashes) - size + 1)
+    runs = np.zeros(n, np.uint64)
+    for k in range(size):
+        runs = (runs ^ hashes[k: k + n]) * np.uint64(0x9E3779B97F4A7C15)
+        runs ^= runs >> np.uint64(29)
+    return runs
+
+
+def short_items(words: HashedWords) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Whole items of fewer than MIN_WORDS words, by their number of words."""
+    found = {}
+    for size in range(1, MIN_WORDS):
+        own = np.flatnonzero(words.per_text == size)
+        if len(own):
+            hashes = np.array([run_hashes(words.hashes[a: a + size], size)[0] for a in words.firsts[own]])
+            order = np.argsort(hashes, kind="stable")
+            found[size] = hashes[order], own[order]
+    return found
+
+
+def short_leaks(words: HashedWords, index: BenchmarkIndex, least: int, found: dict[int, dict[int, tuple[float, int, int]]]) -> None:
+    """Note the first place of every short item, of `least` words or more, that a text holds word for word."""
+    firsts = words.firsts
+    text_of = np.repeat(np.arange(len(words.per_text)), words.per_text)
+    for size, (hashes, items) in index.short.items():
+        runs = run_hashes(words.hashes, size) if size >= least else np.zeros(0, np.uint64)
+        lo, hi = np.searchsorted(hashes, runs), np.searchsorted(hashes, runs, side="right")
+        hits = np.flatnonzero(hi > lo)
+        hits = hits[hits + size <= firsts[text_of[hits] + 1]]
+        _, first = np.unique(text_of[hits] * len(hashes) + lo[hits], return_index=True)
+        for at in hits[first].tolist():
+            for item in items[lo[at]: hi[at]].tolist():
+                found.setdefault(int(text_of[at]), {})[item] = (1.0, at, at + size)
 
 
 def word_reach(basis: np.ndarray, passages: np.ndarray, entries: np.ndarray, entry_of: np.ndarray, entry_weights: np.ndarray) -> np.ndarray:
@@ -227,10 +267,14 @@ def common_words(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) - row.bit_count()
 
 
-def leaks_in(words: HashedWords, index: BenchmarkIndex) -> dict[int, dict[int, tuple[float, int, int]]]:
-    """For each text with leaks: item position -> (share of the item found, first word, last word)."""
-    if not len(index.owners) or not len(words.hashes):
-        return {}
+def leaks_in(words: HashedWords, index: BenchmarkIndex, least: int = 1) -> dict[int, dict[int, tuple[float, int, int]]]:
+    """For each text with leaks of items of `least` words or more: item position -> (share of the item found, first word, last word)."""
+    found: dict[int, dict[int, tuple[float, int, int]]] = {}
+    if not len(words.hashes):
+        return found
+    short_leaks(words, index, least, found)
+    if not len(index.owners):
+        return found
     # Blocks of STRIDE words; a stretch is a run of blocks of one text.
     per_block = -(-words.per_text // STRIDE)
     block_text = np.repeat(np.arange(len(words.per_text)), per_block)
@@ -255,7 +299,6 @@ def leaks_in(words: HashedWords, index: BenchmarkIndex) -> dict[int, dict[int, t
     place = index.places[bins[known]]
     begin = np.searchsorted(known, block_start[chosen])
     end = np.searchsorted(known, np.append(block_start, len(bins))[after[chosen]])
-    found: dict[int, dict[int, tuple[float, int, int]]] = {}
     for lo in range(0, len(chosen), 1024):
         a, n = begin[lo: lo + 1024], (end - begin)[lo: lo + 1024]
         filled = np.flatnonzero(n)
@@ -298,7 +341,7 @@ def find_leaks(docs: DataFrame, index: BenchmarkIndex, id_col: str = "doc_id", t
     """doc_id, item_id, common (share of the item's words found in order), and the bytes searched around it.
 
     One row for each document and item it holds. Null and empty texts hold none; repeated rows are
-    reported each; items of fewer than MIN_WORDS words are never reported.
+    reported each. Items of fewer than MIN_WORDS words are reported where they stand whole, word for word.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
@@ -319,13 +362,13 @@ def find_leaks(docs: DataFrame, index: BenchmarkIndex, id_col: str = "doc_id", t
 
 
 def drop_leaks(docs: DataFrame, index: BenchmarkIndex, text_col: str = "text") -> DataFrame:
-    """The rows whose text holds no benchmark item, with all their columns; null texts stay."""
+    """The rows whose text holds no benchmark item of MIN_DROPPED words or more, with all their columns; null texts stay."""
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, text_col, 1 << 20):
             mask = np.ones(batch.num_rows, bool)
-            mask[list(leaks_in(hashed_words(*joined_bytes(batch, text_col)), shared.value))] = False
+            mask[list(leaks_in(hashed_words(*joined_bytes(batch, text_col)), shared.value, MIN_DROPPED))] = False
             yield batch.filter(pa.array(mask))
 
     return docs.mapInArrow(keep, docs.schema)

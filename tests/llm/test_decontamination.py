@@ -31,7 +31,7 @@ def test_whole_and_reworded_items_are_found_and_others_left(spark, odd_docs, no_
         texts[i] = " ".join(own[:at] + words + own[at:])
         leaked[i] = i // 2
     docs = spark.createDataFrame([*enumerate(texts), (999, None), (998, "")], "doc_id long, text string").repartition(4)
-    benchmark = spark.createDataFrame([*enumerate(items), (77, None), (78, "too short")], "item_id long, text string").repartition(3)
+    benchmark = spark.createDataFrame([*enumerate(items), (77, None), (78, "too short to match")], "item_id long, text string").repartition(3)
     index = decontamination.index_benchmark(benchmark, docs)
     assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, index).collect()} == set(leaked.items())
     kept = {r.doc_id for r in decontamination.drop_leaks(docs, index).collect()}
@@ -48,3 +48,16 @@ def test_copies_are_found_however_many_items_there_are(spark):
     benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
     index = decontamination.index_benchmark(benchmark, docs)
     assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, index).collect()} == {(i, 20 * i) for i in range(150)}
+
+
+def test_short_items_are_found_word_for_word(spark):
+    items = ["Who wrote it?", "who wrote", "wrote it", "where is the old mill", "Where is the old mill", "a", "one two three four five six seven"]
+    texts = ["So: who WROTE it, and who wrote it?", "who wrote", "it", "Where is the -- old mill?", "where is the mill", "a a a a", None, "",
+             "one two three four five six", "seven; one two three four five six seven"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").repartition(2)
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    index = decontamination.index_benchmark(benchmark, docs)
+    found = decontamination.find_leaks(docs, index).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 0), (0, 1), (0, 2), (1, 1), (3, 3), (3, 4), (5, 5), (9, 6)]
+    assert {(r.start_byte, r.end_byte) for r in found if r.item_id == 0} == {(4, 16)}
+    assert {r.doc_id for r in decontamination.drop_leaks(docs, index).collect()} == {*range(10)} - {3, 9}
