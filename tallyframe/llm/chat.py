@@ -174,7 +174,8 @@ def format_conversations(turns: DataFrame, schemas: dict[str, dict]) -> DataFram
     results = turns.where(is_result).select("conv_id", "turn", F.col("tool_call_id").alias("call_id"), "text")
     first = calls.groupBy("conv_id", "call_id").agg(F.min(F.struct("turn", "at_call", "name", "round")).alias("made"))
     answered = results.select("conv_id", "call_id", F.lit(True).alias("answered")).distinct()
-    met = (calls.select("conv_id", "turn", "at_call", F.explode("uses").alias("call_id")).join(answered, ["conv_id", "call_id"])
+    met = (making.select("conv_id", "turn", F.posexplode("uses").alias("at_call", "used"))
+           .select("conv_id", "turn", "at_call", F.explode("used").alias("call_id")).join(answered, ["conv_id", "call_id"])
            .join(first, ["conv_id", "call_id"]).where("made.turn <= turn")
            .groupBy("conv_id", "turn", "at_call").agg(F.collect_set("call_id").alias("met")))
     unmet = F.array_except("uses", F.coalesce("met", F.array().cast("array<string>")))
