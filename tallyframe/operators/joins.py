@@ -128,8 +128,13 @@ def join_tables(left: DataFrame, right: DataFrame, left_on: list[str], right_on:
         keyed = rows.select(*[F.col(c).alias(f"{name}_{i}") for i, c in enumerate(on)], F.struct("*").alias(name))
         if keep == "all":
             return keyed
-        return keyed.groupBy(*[f"{name}_{i}" for i in range(len(on))]).agg(
-            _pick(keep)(name, F.col(f"{name}.{order}")).alias(name))
+        keys = [f"{name}_{i}" for i in range(len(on))]
+        whole = F.lit(True)
+        for k in keys:
+            whole &= F.col(k).isNotNull()
+        # A NULL key equals no other, so its rows do not repeat it and all stay.
+        return keyed.where(whole).groupBy(*keys).agg(
+            _pick(keep)(name, F.col(f"{name}.{order}")).alias(name)).unionByName(keyed.where(~whole))
 
     if len(left_on) != len(right_on) or not left_on:
         raise ValueError("both tables need the same number of key columns, at least one")

@@ -133,11 +133,10 @@ def txn_feed_reconciliation(orders: DataFrame, baskets: DataFrame) -> DataFrame:
     pairs = orders.select("txn_id", "item").distinct()
     order_txns = pairs.groupBy("txn_id").agg(F.count(F.lit(1)).alias("n_items"))
     sized = baskets.select("txn_id", "line_id", F.size("items").cast("bigint").alias("n_items"))
-    both = join_tables(order_txns, sized, ["txn_id"], ["txn_id"], "full")
     common = baskets.select("txn_id", "line_id", F.explode("items").alias("item")).join(pairs, ["txn_id", "item"]).groupBy(
-        F.col("line_id").alias("basket_line_id")).agg(F.count(F.lit(1)).alias("n_common"))
+        "line_id").agg(F.count(F.lit(1)).alias("n_common"))
+    # Joined to the baskets first: transactions without one would all share a NULL key.
+    both = join_tables(order_txns, sized.join(common, "line_id", "left"), ["txn_id"], ["txn_id"], "full")
     return both.select("txn_id", F.col("right.line_id").alias("basket_line_id"),
-                       F.col("left.n_items").alias("n_order_items"),
-                       F.col("right.n_items").alias("n_basket_items")).join(common, "basket_line_id", "left").select(
-        "txn_id", "basket_line_id", "n_order_items", "n_basket_items",
-        F.coalesce("n_common", F.lit(0)).cast("bigint").alias("n_common"))
+                       F.col("left.n_items").alias("n_order_items"), F.col("right.n_items").alias("n_basket_items"),
+                       F.coalesce("right.n_common", F.lit(0)).cast("bigint").alias("n_common"))

@@ -156,7 +156,8 @@ def ingest_call_files(spark: SparkSession, lines: DataFrame, target_dir: str) ->
     blocks = [r["id_block"] for r in touched.limit(MAX_PRUNED_BLOCKS + 1).collect()]
     stored = _stored_rows(spark, root, blocks if len(blocks) <= MAX_PRUNED_BLOCKS else None)
     rows = new.join(stored.select("line_id", "id_block"), ["line_id", "id_block"], "left_anti")
-    rows.write.partitionBy("id_block").parquet(f"{run}/rows")
+    # Dealt by block first, so each block is one file and not one for every task.
+    rows.repartition("id_block").write.partitionBy("id_block").parquet(f"{run}/rows")
     write_table(files, f"{run}/files")
     write_table(R.rejected_lines({"call_lines": fresh}), f"{run}/rejected")
     fs, p, jvm = _fs(spark, f"{run}/_COMMITTED")

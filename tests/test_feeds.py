@@ -37,7 +37,7 @@ def test_reconciliation_matches_plain_sets(spark, sf0001):
 
 
 def test_join_keeps_first_last_or_all_rows_of_a_key(spark):
-    left = spark.createDataFrame([(1, "k", "a"), (2, "k", "b"), (3, "m", "c"), (4, None, "d")], "line_id int, id string, v string")
+    left = spark.createDataFrame([(1, "k", "a"), (2, "k", "b"), (3, "m", "c"), (4, None, "d"), (5, None, "e")], "line_id int, id string, v string")
     right = spark.createDataFrame([(1, "k", "x"), (2, "k", "y"), (3, "n", "z")], "line_id int, name string, v string")
 
     def joined(how, keep_left, keep_right):
@@ -45,6 +45,6 @@ def test_join_keeps_first_last_or_all_rows_of_a_key(spark):
         return sorted(((r["left"] and r["left"]["v"]) or "-") + ((r["right"] and r["right"]["v"]) or "-") for r in out.collect())
 
     assert joined("inner", "all", "all") == ["ax", "ay", "bx", "by"]
-    assert joined("left", "last", "first") == ["bx", "c-", "d-"]
+    assert joined("left", "last", "first") == ["bx", "c-", "d-", "e-"]
     assert joined("right", "first", "all") == ["-z", "ax", "ay"]
-    assert joined("full", "last", "last") == ["-z", "by", "c-", "d-"]
+    assert joined("full", "last", "last") == ["-z", "by", "c-", "d-", "e-"]
