@@ -1,66 +1,66 @@
-"""State of the alerts on numbers that run several calls at once, kept for each caller and day."""
+"""When a number is first seen to run several calls at once, worked out for many callers and days together."""
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql.streaming.state import GroupState
 
-ALERT_STATE = "calls array<string>, landed array<long>, starts array<long>, ends array<long>, raised boolean"
 ALERT_ROW = "caller string, day int, landed long"
 
 
-def calls_at_once(spans: list[tuple[int, int]]) -> int:
-    """The most spans (start, end) that hold one moment; a span ends just before its end."""
-    most = running = 0
-    for _, step in sorted([(start, 1) for start, _ in spans] + [(end, -1) for _, end in spans]):
-        running += step
-        most = max(most, running)
-    return most
+def first_busy_landings(group: np.ndarray, landed: np.ndarray, start: np.ndarray, end: np.ndarray, limit: int) -> np.ndarray:
+    """For each group, which call is the first to land that makes ``limit`` of its calls run at once; -1 if none is.
 
+    ``group`` counts up from 0. A call ends just before its end. All groups are searched by halves at the same time.
+    """
+    n = len(group)
+    call, step = np.tile(np.arange(n), 2), np.repeat([1, -1], n)
+    order = np.lexsort((step, np.concatenate([start, end]), group[call]))
+    call, step = call[order], step[order]
+    by_landing = np.lexsort((landed, group))
+    rank = np.empty(n, np.int64)
+    rank[by_landing] = np.arange(n)
+    low = np.searchsorted(group, np.arange(group[-1] + 1))
+    high, events = np.append(low[1:], n) - 1, 2 * low
 
-def first_busy_landing(calls: list[tuple[int, int, int]], limit: int) -> int | None:
-    """The earliest landing by which ``limit`` of the calls (landed, start, end) run at once, or None."""
-    ordered = sorted(calls)
-    busy = lambda n: calls_at_once([(start, end) for _, start, end in ordered[:n]]) >= limit
-    if len(ordered) < limit or not busy(len(ordered)):
-        return None
-    return ordered[bisect_left(range(len(ordered)), True, key=busy) - 1][0]
+    def busy(last: np.ndarray) -> np.ndarray:
+        # Each group's steps add up to nothing, so the next one starts from none.
+        running = np.cumsum(np.where(rank[call] <= last[group[call]], step, 0))
+        return np.maximum.reduceat(running, events) >= limit
 
+    found = busy(high)
+    low = np.where(found, low, high)
+    while (low < high).any():
+        middle = (low + high) // 2
+        enough = busy(middle)
+        low, high = np.where(enough, low, np.minimum(middle + 1, high)), np.where(enough, middle, high)
+    return np.where(found, by_landing[high], -1)
 
-def alert_once(limit: int, days_open: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
-    """The update of one caller's day: a row when it first shows ``limit`` calls at once, and never again.
 
-    Until then fewer than ``limit`` calls run at any second, which bounds what
-    is remembered; afterwards only the alert itself is. All is forgotten when
-    no call of that day can land any more.
-    """
+def alerts_of(calls: pd.DataFrame, limit: int) -> pd.DataFrame:
+    """One row for each caller and day with ``limit`` calls at once; rows of one caller and day lie together."""
+    caller, day = calls["caller"].to_numpy(), calls["day"].to_numpy()
+    group = np.cumsum(np.append(False, (caller[1:] != caller[:-1]) | (day[1:] != day[:-1])))
+    at = first_busy_landings(group, *(calls[c].to_numpy() for c in ("landed", "start", "end")), limit)
+    return calls.iloc[at[at >= 0]][["caller", "day", "landed"]]
+
+
+def alert_rows(limit: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """The alerts of calls sorted by caller and day; a caller's day may go on in the next frame."""
 
-    def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        caller, day = key
-        if state.hasTimedOut:
-            state.remove()
-            return
-        names, landed, starts, ends, raised = state.get if state.exists else ([], [], [], [], False)
-        calls = dict(zip(names, zip(landed, starts, ends)))
-        alert = None
+    def update(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[pd.DataFrame] = []
         for frame in frames:
-            if raised:
+            if frame.empty:
                 continue
-            for name, *call in zip(*(frame[c].tolist() for c in ("call", "landed", "start", "end"))):
-                if (alert is None or call[0] < alert) and (name not in calls or call[0] < calls[name][0]):
-                    calls[name] = tuple(call)
-            earlier = first_busy_landing(list(calls.values()), limit)
-            if earlier is not None:
-                # Only calls that landed before can still make the alert an earlier one.
-                alert = earlier
-                calls = {name: call for name, call in calls.items() if call[0] < alert}
-        if alert is not None:
-            raised, calls = True, {}
-            yield pd.DataFrame({"caller": [caller], "day": [day], "landed": [alert]})
-        state.update((list(calls), *([call[i] for call in calls.values()] for i in range(3)), raised))
-        state.setTimeoutTimestamp((int(day) + 1 + days_open) * 86_400_000)
+            last = ((frame["caller"] == frame["caller"].iloc[-1]) & (frame["day"] == frame["day"].iloc[-1])).to_numpy()
+            if not last.all():
+                yield alerts_of(pd.concat([*held, frame[~last]]), limit)
+                held = []
+            held.append(frame[last])
+        if held:
+            yield alerts_of(pd.concat(held), limit)
 
     return update
