@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+
 from tallyframe.llm import repeats
 
 
@@ -33,3 +35,12 @@ def test_removal_matches_its_definition(spark, odd_docs, no_docs):
 
 def test_cover_holds_every_difference():
     assert {(a - b) % repeats.PERIOD for a in repeats.COVER for b in repeats.COVER} == set(range(repeats.PERIOD))
+
+
+def test_later_strings_are_told_from_others_with_nearly_the_same_hash():
+    first = np.array([8, 9, 8, 1 << 40, 8, 9], np.uint64)  # 8 and 9 differ only in bits that the fast sort leaves out
+    second = np.array([1, 1, 1, 1, 2, 1], np.uint64)
+    assert repeats.after_first(first, second, np.array([0, 0, 1, 1, 2, 2])).tolist() == [False, False, True, False, False, True]
+    assert repeats.after_first(first[:0], second[:0], np.zeros(0, int)).tolist() == []
+    assert repeats.distinct(np.array([3, 1, 3], np.uint32)).tolist() == [1, 3]
+    assert repeats.covered(np.array([1, 2, 6]), np.array([3, 4, 8]), 7).tolist() == [False, True, True, True, False, False, True]
