@@ -66,6 +66,21 @@ def score_held_out(calls: DataFrame, model_path: str, holdout_digit: int = 0) ->
     return score_flags(calls.where(F.col("flag").isin("0", "1") & _held_out(holdout_digit)), model_path)
 
 
+def _best_in_basket(baskets: DataFrame, rules: DataFrame, top_n: int) -> DataFrame:
+    """``line_id, txn_id, item, score`` of each basket's best missing items, found where the basket lies.
+
+    The rules travel to every basket as one map, so that of a basket's many candidates only the best are shuffled.
+    """
+    by_item = rules.groupBy("x").agg(F.collect_list(F.struct((-F.col("confidence")).alias("cost"), "y")).alias("found")).agg(
+        F.map_from_entries(F.collect_list(F.struct("x", "found"))).alias("rules"))
+    known = F.filter(F.transform("items", lambda x: F.try_element_at("rules", x)), lambda found: found.isNotNull())
+    missing = F.array_sort(F.filter(F.flatten(known), lambda rule: ~F.array_contains("items", rule["y"])))
+    best = F.aggregate(missing, F.array().cast("array<struct<cost:double,y:string>>"), lambda kept, rule: F.when(
+        (F.size(kept) < top_n) & ~F.exists(kept, lambda k: k["y"] == rule["y"]), F.concat(kept, F.array(rule))).otherwise(kept))
+    return baskets.crossJoin(F.broadcast(by_item)).select("line_id", "txn_id", F.explode(best).alias("best")).select(
+        "line_id", "txn_id", F.col("best.y").alias("item"), (-F.col("best.cost")).alias("score"))
+
+
 def basket_item_recommender(baskets: DataFrame, min_support: float, top_n: int = 3) -> DataFrame:
     """``line_id, txn_id, item, score, rank``: items a basket is likely missing.
 
@@ -73,9 +88,7 @@ def basket_item_recommender(baskets: DataFrame, min_support: float, top_n: int =
     freq(x)). A basket's candidates are the consequents of rules whose
     antecedent it holds and which it lacks; the score is the best such
     confidence and the ``top_n`` best candidates are kept per basket. Single
-    items and pairs come from one level-wise run. The rules are few
-    (bounded like any frequent level) and join each basket item; the
-    ranking window is per basket.
+    items and pairs come from one level-wise run.
     """
     levels = dict(I.frequent_levels(baskets, min_support, max_k=2))
     empty = baskets.sparkSession.createDataFrame([], "items array<string>, freq bigint")
@@ -84,14 +97,12 @@ def basket_item_recommender(baskets: DataFrame, min_support: float, top_n: int =
     directed = pairs.select(F.col("items")[0].alias("x"), F.col("items")[1].alias("y"), "freq").unionByName(
         pairs.select(F.col("items")[1].alias("x"), F.col("items")[0].alias("y"), "freq"))
     rules = directed.join(singles, "x").select("x", "y", (F.col("freq") / F.col("fx")).alias("confidence"))
-    # One item may sit in a third of all baskets: join the (few, counted)
-    # rules by broadcast so that item never lands in one task.
+    held = baskets.select("line_id", "txn_id", "items")
     if rules.count() <= I.BROADCAST_LEVEL_ROWS:
-        rules = F.broadcast(rules)
-    held = baskets.select("line_id", "txn_id", "items", F.explode("items").alias("x"))
-    cands = (held.join(rules, "x")
-             .where(~F.array_contains("items", F.col("y")))
-             .groupBy("line_id", "txn_id", F.col("y").alias("item"))
-             .agg(F.max("confidence").alias("score")))
+        found = _best_in_basket(held, rules, top_n)
+    else:
+        found = (held.withColumn("x", F.explode("items")).join(rules, "x").where(~F.array_contains("items", F.col("y")))
+                 .select("line_id", "txn_id", F.col("y").alias("item"), F.col("confidence").alias("score")))
+    cands = found.repartition("line_id").groupBy("line_id", "txn_id", "item").agg(F.max("score").alias("score"))
     w = Window.partitionBy("line_id").orderBy(F.desc("score"), F.asc("item"))
     return cands.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top_n)
