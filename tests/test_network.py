@@ -8,7 +8,7 @@ import random
 import numpy as np
 
 from tallyframe.operators.network import subscriber_rank
-from tallyframe.sources.state import finished_rounds
+from tallyframe.sources.state import finished_rounds, round_path
 
 SCHEMA = "caller string, callee string, start_ts timestamp_ntz, end_ts timestamp_ntz, flag string"
 
@@ -51,3 +51,9 @@ def test_ranks_solve_their_equations(spark, scratch):
 
 def test_ranks_without_calls(spark, scratch):
     assert subscriber_rank(spark, spark.createDataFrame([], SCHEMA), f"{scratch}/none").count() == 0
+
+
+def test_rounds_hold_only_numbers_that_call(spark, scratch):
+    check(spark, [("a", "b"), ("b", "a")] + [("ab"[i % 2], f"{i:03d}") for i in range(40)], f"{scratch}/ranks")
+    rounds = finished_rounds(spark, f"{scratch}/ranks")
+    assert len(rounds) > 1 and all(spark.read.parquet(round_path(f"{scratch}/ranks", r)).count() == 2 for r in rounds)
